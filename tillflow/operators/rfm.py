@@ -45,16 +45,21 @@ def _segments_array() -> Column:
     ])
 
 
-def rfm_metrics(tx: DataFrame, by: list[str] | None = None) -> DataFrame:
+def rfm_metrics(tx: DataFrame, by: list[str] | None = None,
+                customer_keys: list[str] | None = None) -> DataFrame:
     """Per customer: ``Recency`` (whole days to the snapshot), ``Frequency``
     (distinct invoices) and ``Monetary`` (total sales, 0 when all null).
 
     The snapshot is the latest non-null InvoiceDate over all rows, those without
     a customer included, plus one day. With ``by`` (for instance ``["Country"]``)
     each group gets its own snapshot and the output carries the ``by`` columns.
+    ``customer_keys`` names the columns identifying a customer (default
+    ``CustomerID``; for instance ``["source", "CustomerID"]``); a null last key
+    means no customer.
     """
     by = by or []
-    per_customer = tx.groupBy(*by, "CustomerID").agg(
+    keys = [k for k in (customer_keys or ["CustomerID"]) if k not in by]
+    per_customer = tx.groupBy(*by, *keys).agg(
         F.max("InvoiceDate").alias("__last"),
         F.countDistinct("InvoiceNo").alias("Frequency"),
         F.coalesce(F.sum("TotalPrice"), F.lit(0.0)).cast("double").alias("Monetary"),
@@ -69,8 +74,8 @@ def rfm_metrics(tx: DataFrame, by: list[str] | None = None) -> DataFrame:
         snapshot = per_customer.select(
             F.timestamp_add("DAY", F.lit(1), F.max("__last"))).scalar()
         joined = per_customer
-    out = joined.where(F.col("CustomerID").isNotNull()).select(
-        *by, "CustomerID",
+    out = joined.where(F.col(keys[-1]).isNotNull()).select(
+        *by, *keys,
         F.timestamp_diff("DAY", F.col("__last"), snapshot).cast("long").alias("Recency"),
         F.col("Frequency").cast("long").alias("Frequency"),
         "Monetary",
@@ -99,11 +104,12 @@ def rfm_scores(metrics: DataFrame, by: list[str] | None = None) -> DataFrame:
         one = metrics.agg(F.struct(*stats).alias("__stats")).scalar()
         s = {k: one[k] for k in ("__sr", "__nr", "__sf", "__n", "__sm", "__am")}
         joined = metrics
+    ids = [c for c in metrics.columns if c not in by and c not in ("Recency", "Frequency", "Monetary")]
     r = F.coalesce(F.col("Recency").cast("decimal(38,0)") * s["__nr"] < s["__sr"], F.lit(False))
     f = F.col("Frequency").cast("decimal(38,0)") * s["__n"] > s["__sf"]
     m = F.col("Monetary") > s["__am"]
     return joined.select(
-        *by, "CustomerID", "Recency", "Frequency", "Monetary",
+        *by, *ids, "Recency", "Frequency", "Monetary",
         r.cast("int").alias("R_score"),
         F.coalesce(f, F.lit(False)).cast("int").alias("F_score"),
         F.coalesce(m, F.lit(False)).cast("int").alias("M_score"),
@@ -192,5 +198,7 @@ def rfm_scatter(segments: DataFrame) -> DataFrame:
     """Chart data per customer: Recency, Frequency, Label and a marker size
     ``8 + 20 * log10(max(Monetary, 0) + 1)``."""
     size = F.lit(8.0) + F.lit(20.0) * F.log10(F.greatest(F.col("Monetary"), F.lit(0.0)) + 1)
-    return segments.select("CustomerID", "Recency", "Frequency", "Label",
+    ids = [c for c in segments.columns if c not in (
+        "Recency", "Frequency", "Monetary", "R_score", "F_score", "M_score", "rfm_code", "Label")]
+    return segments.select(*ids, "Recency", "Frequency", "Label",
                            size.cast("double").alias("size"))

@@ -317,3 +317,123 @@ def filter_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.source_file_audit(_lines(spark, data_dir))
+
+
+# -- conforming, recipes and reports ------------------------------------------------------------
+
+def _merchant_mapping(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    return mapping.mapping_from_rows(read_table(spark, data_dir, "field_maps"), "merchant_std")
+
+
+def conform_merchant_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second merchant's export on the standard schema by its stored mapping."""
+    from tillflow.plans import pipelines
+    return pipelines.conform_merchant_export(read_table(spark, data_dir, "merchant_export"),
+                                             _merchant_mapping(spark, data_dir))
+
+
+def conform_order_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order log on the standard schema by a mapping guessed from its names."""
+    from tillflow.plans import pipelines
+    return pipelines.conform_order_log(read_table(spark, data_dir, "order_log"))[0]
+
+
+def cross_source_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM metrics over the invoice lines and the second merchant together."""
+    from tillflow.plans import pipelines
+    merchant = pipelines.merchant_transactions(conform_merchant_export(spark, data_dir))
+    return pipelines.cross_source_rfm(_clean(spark, data_dir), merchant)
+
+
+def run_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored merchant_tidy recipe applied to the second merchant's export."""
+    from tillflow.plans import pipelines
+    steps = pipelines.recipe_steps(read_table(spark, data_dir, "recipes"), "merchant_tidy")
+    return pipelines.run_recipe(read_table(spark, data_dir, "merchant_export"), steps)
+
+
+def ingest_invoice_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw invoice lines stored as a typed table partitioned by invoice month."""
+    from tillflow.plans import pipelines
+    from tillflow.session import run_dir
+    typed = pipelines.ingest_invoice_lines(_lines(spark, data_dir))
+    return pipelines.write_ingested(spark, typed, run_dir(spark, "ingest_invoice_exports"))
+
+
+def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines unfit for analysis, each with its first failed check."""
+    from tillflow.plans import pipelines
+    from tillflow.session import run_dir
+    return pipelines.quarantine(spark, _lines(spark, data_dir),
+                                run_dir(spark, "quarantine_invalid_lines"))
+
+
+def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean view written as a CSV folder ``invoice_lines_cleaned``, read back."""
+    from tillflow.session import run_dir
+    from tillflow.sources import exports
+    clean = _clean(spark, data_dir)
+    path = f"{run_dir(spark, 'export_clean_csv')}/invoice_lines_cleaned"
+    exports.write_csv(clean, path)
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in clean.schema.fields)
+    return exports.read_csv(spark, path, ddl)
+
+
+def retail_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole retail job; returns the eight-segment summary it wrote."""
+    from tillflow.plans import pipelines
+    from tillflow.session import run_dir
+    return pipelines.retail_segment_report(spark, _lines(spark, data_dir),
+                                           run_dir(spark, "retail_segment_report"))
+
+
+def order_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole order-log job; returns the eight-segment summary it wrote."""
+    from tillflow.plans import pipelines
+    from tillflow.session import run_dir
+    return pipelines.order_log_report(spark, read_table(spark, data_dir, "order_log"),
+                                      run_dir(spark, "order_log_report"))
+
+
+# -- file sources -------------------------------------------------------------------------------
+
+def read_mixed_encoding_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillflow.sources import exports
+    return exports.read_mixed_encoding_exports(read_table(spark, data_dir, "export_files"))
+
+
+def read_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillflow.sources import exports
+    return exports.read_csv_exports(read_table(spark, data_dir, "export_files"))
+
+
+def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillflow.sources import workbooks
+    return workbooks.read_workbooks(read_table(spark, data_dir, "workbook_files"))
+
+
+# -- incremental loads ---------------------------------------------------------------------------
+
+def _two_runs(spark: SparkSession, data_dir: str, run):
+    """Run an incremental job twice: first up to the middle of the load period,
+    then for the rest, as a stopped-and-restarted schedule would."""
+    from tillflow.session import run_dir
+    lines = _lines(spark, data_dir)
+    bounds = lines.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
+    state = run_dir(spark, run.__name__)
+    if bounds["lo"] is not None:
+        middle = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
+        run(spark, lines, state, until=middle)
+    return run(spark, lines, state)
+
+
+def incremental_clean_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice lines merged file by file into a de-duplicated target table."""
+    from tillflow.plans import incremental
+    return _two_runs(spark, data_dir, incremental.incremental_clean_merge)
+
+
+def incremental_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The RFM table kept current as export files are merged."""
+    from tillflow.plans import incremental
+    return _two_runs(spark, data_dir, incremental.incremental_rfm)

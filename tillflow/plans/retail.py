@@ -37,13 +37,18 @@ def require_columns(df: DataFrame, columns: list[str]) -> None:
         raise ValueError(f"input lacks required column(s): {absent}")
 
 
-def preset_stages(raw: DataFrame) -> list[tuple[str, DataFrame]]:
-    """The table after each preset step, as lazy DataFrames sharing one lineage."""
+def preset_stages(raw: DataFrame, deduplicated: bool = False) -> list[tuple[str, DataFrame]]:
+    """The table after each preset step, as lazy DataFrames sharing one lineage.
+
+    With ``deduplicated=True`` the input already holds each distinct row once and
+    the first step is skipped.
+    """
     require_columns(raw, EXPORT_COLUMNS)
     df = raw.select(*EXPORT_COLUMNS)
     stages = []
-    df = cleaning.drop_duplicates(df)
-    stages.append(("drop_duplicates", df))
+    if not deduplicated:
+        df = cleaning.drop_duplicates(df)
+        stages.append(("drop_duplicates", df))
     df = cleaning.drop_missing(df, KEY_FIELDS)
     stages.append(("drop_missing", df))
     df = cleaning.drop_cancellation_pairs(df)
@@ -57,12 +62,12 @@ def preset_stages(raw: DataFrame) -> list[tuple[str, DataFrame]]:
     return stages
 
 
-def clean_invoice_lines(raw: DataFrame) -> DataFrame:
+def clean_invoice_lines(raw: DataFrame, deduplicated: bool = False) -> DataFrame:
     """The clean transaction view: one row per surviving invoice line, text kept
     as given, ``InvoiceDate`` a timestamp (null when unparseable) and
     ``TotalPrice = Quantity * UnitPrice``.
     """
-    df = preset_stages(raw)[-1][1]
+    df = preset_stages(raw, deduplicated)[-1][1]
     return df.select(
         *EXPORT_COLUMNS,
         (F.col("Quantity").cast("double") * F.col("UnitPrice")).alias("TotalPrice"),
