@@ -160,6 +160,11 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 
 def read_csv(spark, path: str, schema: str) -> DataFrame:
-    """Read a CSV folder written by :func:`write_csv` back with ``schema``."""
-    return spark.read.options(**_CSV_OPTIONS).option(
+    """Read a CSV folder written by :func:`write_csv` back with ``schema``.
+
+    An unquoted empty field is null and a quoted ``""`` is the empty string: the
+    null marker is set to a character that never appears in a field, so only the
+    parser's own empty-field rule produces nulls.
+    """
+    return spark.read.options(**_CSV_OPTIONS).option("nullValue", "\u0000").option(
         "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").schema(schema).csv(path)
