@@ -192,9 +192,10 @@ def with_parsed_date(df: DataFrame, value: Column, target: str,
     """
     if isinstance(dayfirst, bool):
         dayfirst = F.lit(dayfirst)
-    staged = _stage_numbers(_stage_parts(df, value))
+    # The vote is bound to one column so a scalar subquery behind it runs once.
+    staged = _stage_numbers(_stage_parts(df, value).withColumn(_P + "dayfirst", dayfirst))
     numeric, _ = _numeric_rules()
-    parsed = F.when(_c("isnum"), numeric).otherwise(_text_rules(dayfirst))
+    parsed = F.when(_c("isnum"), numeric).otherwise(_text_rules(_c("dayfirst")))
     return _barrier(staged, parsed, target)
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.session import materialize
+
 # The eight segments: (RFM code, label, display order, key group, churn-risk group,
 # growth group). Code digits are the R, F and M scores.
 SEGMENTS = [
@@ -59,11 +61,14 @@ def rfm_metrics(tx: DataFrame, by: list[str] | None = None,
     """
     by = by or []
     keys = [k for k in (customer_keys or ["CustomerID"]) if k not in by]
-    per_customer = tx.groupBy(*by, *keys).agg(
+    # One row per customer (plus the no-customer group, which still counts for the
+    # snapshot). It is stored once: the snapshot, the means and the summaries
+    # all read it, instead of each re-running the transaction plan.
+    per_customer = materialize(tx.groupBy(*by, *keys).agg(
         F.max("InvoiceDate").alias("__last"),
         F.countDistinct("InvoiceNo").alias("Frequency"),
         F.coalesce(F.sum("TotalPrice"), F.lit(0.0)).cast("double").alias("Monetary"),
-    )
+    ))
     if by:
         # One snapshot per group: a small aggregate joined back on the group key.
         snap = per_customer.groupBy(*by).agg(

@@ -33,3 +33,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     stamp = time.strftime("%Y%m%dT%H%M%S")
     return f"{shared_dir(spark)}/tillflow/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and continue from
+    there. Used for small aggregates that several later steps (and their scalar
+    subqueries) read, so the work behind them is not repeated, and so a lost
+    executor recomputes from the stored result rather than from the raw input.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/tillflow/checkpoints")
+    return df.checkpoint(eager=True)
