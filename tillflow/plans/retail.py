@@ -77,25 +77,43 @@ def clean_invoice_lines(raw: DataFrame, deduplicated: bool = False) -> DataFrame
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """Rows before, after and removed by each step of the preset.
 
-    All counts come from one job: the raw count and the count after every step
-    are computed as one union of single-row aggregates over the shared lineage,
-    whose exchanges Spark reuses.
+    One pass: after the de-duplication every row gets a flag per later step
+    (key fields present, not cancelled, positive quantity, positive price), and a
+    single aggregate counts the rows passing each prefix of the steps. Date
+    parsing removes no rows, so its count equals the previous one. The raw row
+    count is a scalar subquery over the scan.
     """
-    stages = preset_stages(raw)
-    parts = [raw.agg(F.count(F.lit(1)).alias("n")).withColumn("step", F.lit(0))]
-    for i, (_, df) in enumerate(stages, start=1):
-        parts.append(df.agg(F.count(F.lit(1)).alias("n")).withColumn("step", F.lit(i)))
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
-    tools = F.create_map(*[x for i, (name, _) in enumerate(stages, start=1)
-                           for x in (F.lit(i), F.lit(name))])
-    after = counts.alias("a")
-    before = counts.select((F.col("step") + 1).alias("step"), F.col("n").alias("before"))
-    return after.where(F.col("step") > 0).join(before, "step").select(
-        F.col("step").cast("int").alias("step"),
-        F.element_at(tools, F.col("step")).alias("tool"),
-        F.col("before").cast("long").alias("rows_before"),
-        F.col("n").cast("long").alias("rows_after"),
-        (F.col("before") - F.col("n")).cast("long").alias("rows_removed"),
-    )
+    require_columns(raw, EXPORT_COLUMNS)
+    raw_rows = raw.agg(F.count(F.lit(1))).scalar()
+    dedup = cleaning.drop_duplicates(raw.select(*EXPORT_COLUMNS))
+    present_cond = F.lit(True)
+    for c in KEY_FIELDS:
+        present_cond = present_cond & F.col(c).isNotNull()
+    present_cond = present_cond & ~F.isnan("UnitPrice")
+    flagged = dedup.withColumn("__present", present_cond)
+    keys = flagged.where(F.col("__present") & cleaning.is_cancellation(F.col("InvoiceNo"))).select(
+        F.col("CustomerID").alias("__c_customer"), F.col("StockCode").alias("__c_code"),
+        F.col("UnitPrice").alias("__c_price"), (-F.col("Quantity")).alias("__c_qty"),
+    ).dropna().distinct().withColumn("__matched", F.lit(True))
+    cond = [flagged["CustomerID"] == keys["__c_customer"], flagged["StockCode"] == keys["__c_code"],
+            flagged["UnitPrice"] == keys["__c_price"], flagged["Quantity"] == keys["__c_qty"]]
+    joined = flagged.join(keys, cond, "left")
+    kept = ~cleaning.is_cancellation(F.col("InvoiceNo")) & F.col("__matched").isNull()
+    s2 = F.col("__present")
+    s3 = s2 & kept
+    s4 = s3 & (F.col("Quantity") > 0)
+    s5 = s4 & (F.col("UnitPrice") > 0)
+    counts = joined.agg(F.count(F.lit(1)).alias("c1"), F.count_if(s2).alias("c2"),
+                        F.count_if(s3).alias("c3"), F.count_if(s4).alias("c4"),
+                        F.count_if(s5).alias("c5"))
+    steps = [("drop_duplicates", raw_rows, F.col("c1")), ("drop_missing", F.col("c1"), F.col("c2")),
+             ("drop_cancellation_pairs", F.col("c2"), F.col("c3")),
+             ("drop_by_range", F.col("c3"), F.col("c4")), ("drop_by_range", F.col("c4"), F.col("c5")),
+             ("convert_date", F.col("c5"), F.col("c5"))]
+    rows = F.array(*[F.struct(F.lit(i).alias("step"), F.lit(name).alias("tool"),
+                              before.cast("long").alias("rows_before"),
+                              after.cast("long").alias("rows_after"))
+                     for i, (name, before, after) in enumerate(steps, start=1)])
+    return counts.select(F.inline(rows)).select(
+        F.col("step").cast("int"), "tool", "rows_before", "rows_after",
+        (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"))
