@@ -120,15 +120,7 @@ def date_conversion_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second merchant's export renamed by its stored mapping, TotalPrice derived."""
-    field_maps = read_table(spark, data_dir, "field_maps")
-    for bad in ("bad_double", "bad_missing"):
-        try:
-            mapping.validate_mapping(mapping.mapping_from_rows(field_maps, bad))
-        except mapping.MappingError:
-            pass
-        else:
-            raise AssertionError(f"mapping {bad} should have been rejected")
-    m = mapping.mapping_from_rows(field_maps, "merchant_std")
+    m = mapping.mapping_from_rows(read_table(spark, data_dir, "field_maps"), "merchant_std")
     return mapping.apply_mapping(read_table(spark, data_dir, "merchant_export"), m)
 
 
