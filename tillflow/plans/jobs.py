@@ -26,6 +26,13 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return retail.clean_invoice_lines(_lines(spark, data_dir))
 
 
+def _clean_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean view computed once into the checkpoint folder, for jobs that read
+    it in several branches (a ranking and its labels, a total and a subquery)."""
+    from tillflow.session import materialize
+    return materialize(_clean(spark, data_dir))
+
+
 def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.analyze_all(_clean(spark, data_dir))
 
@@ -252,17 +259,17 @@ def product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_revenue_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = _clean(spark, data_dir)
+    tx = _clean_stored(spark, data_dir)
     ranked = products.label_ranking(products.top_revenue(tx), products.product_labels(tx))
     return ranked.select("rank", "StockCode", "label", "sales")
 
 
 def product_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.product_kpis(_clean(spark, data_dir))
+    return products.product_kpis(_clean_stored(spark, data_dir))
 
 
 def top_product_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = _clean(spark, data_dir)
+    tx = _clean_stored(spark, data_dir)
     return products.top_product_facts(products.top_quantity(tx), products.top_revenue(tx),
                                       products.product_labels(tx))
 
@@ -304,7 +311,7 @@ def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.filter_domain(_clean(spark, data_dir), **EXAMPLE_FILTER)
+    return quality.filter_domain(_clean_stored(spark, data_dir), **EXAMPLE_FILTER)
 
 
 def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
