@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import bpe, exact_dedup, mixing, near_dedup, token_files, toxicity
+from tillflow.llm import bpe, exact_dedup, html_text, licenses, mixing, near_dedup, token_files, toxicity
 from tillflow.session import read_table, run_dir
 
 
@@ -61,3 +61,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their two-word shingles."""
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), width=2, similarity=0.8)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_text(read_table(spark, data_dir, "pages"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names, and where."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))

@@ -18,6 +18,10 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def _row_hash(id_col: str, source_col: str, text_col: str) -> Column:
+    return F.xxhash64(F.col(id_col), F.col(source_col), F.col(text_col))
+
+
 def rotating_weights(sizes: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0)) -> DataFrame:
     """``source, weight``: the sources in code point order, null last, weighted in turn."""
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
@@ -77,7 +81,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, share: float
     sizes = materialize(docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
         word_count(F.col(text_col)).alias("size"),
-        F.xxhash64(F.col(id_col), F.col(source_col), F.col(text_col)).alias("row_hash"),
+        _row_hash(id_col, source_col, text_col).alias("row_hash"),
         F.monotonically_increasing_id().alias("row")))
     sources = materialize(source_targets(sizes, weights or rotating_weights(sizes), share, max_repeats)
                           .withColumnRenamed("source", "s"))
@@ -123,11 +127,11 @@ def _within_budget(turns: DataFrame, sources: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the documents' rows, each as often as :func:`mix_sources` takes it."""
-    ids = {k: options.get(k, v) for k, v in
-           (("id_col", "doc_id"), ("text_col", "text"), ("source_col", "source"))}
+    columns = [options.get(k, v) for k, v in
+               (("id_col", "doc_id"), ("source_col", "source"), ("text_col", "text"))]
     times = (mix_sources(docs, **options).where("taken > 0").groupBy("row_hash")
              .agg(F.sum(F.col("taken") / F.col("size")).cast("int").alias("_times")))
-    keyed = docs.withColumn("row_hash_", F.xxhash64(*ids.values()))
+    keyed = docs.withColumn("row_hash_", _row_hash(*columns))
     return (keyed.dropDuplicates(["row_hash_"])
             .join(times, F.col("row_hash_") == times["row_hash"])
             .withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_times"))))
