@@ -17,6 +17,9 @@ from tillflow.session import run_dir
 
 BANDS, ROWS = 40, 5
 HASHES = BANDS * ROWS
+#: Hashes of the texts that have a candidate: later rounds tell pairs near the threshold
+#: apart, which takes longer signatures.
+LONG_HASHES = 720
 #: Signatures are compared in batches of this many hashes.
 BATCH = 40
 #: Chance that a pair at the threshold is pruned at one comparison.
@@ -26,8 +29,8 @@ BLOCK = 4096
 #: Pairs whose signatures are compared at once.
 PAIRS = 1 << 19
 _RANDOM = np.random.default_rng(20240229)
-_XOR = _RANDOM.integers(0, 1 << 32, HASHES, dtype=np.uint32)
-_MULTIPLY = _RANDOM.integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_XOR = _RANDOM.integers(0, 1 << 32, LONG_HASHES, dtype=np.uint32)
+_MULTIPLY = _RANDOM.integers(0, 1 << 31, LONG_HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -60,15 +63,20 @@ def shingle_hashes(text: str | None, width: int) -> np.ndarray:
     return np.unique(out)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The MinHash values of a set that isn't empty."""
+def signature(shingles: np.ndarray, hashes: int) -> np.ndarray:
+    """The first MinHash values of a set that isn't empty."""
     low = (shingles >> np.uint64(32)).astype(np.uint32)
-    found = np.full(HASHES, 0xFFFFFFFF, np.uint32)
+    found = np.full(hashes, 0xFFFFFFFF, np.uint32)
     for i in range(0, len(low), 2048):
-        found = np.minimum(found, ((low[i:i + 2048, None] ^ _XOR) * _MULTIPLY).min(axis=0))
+        found = np.minimum(found, ((low[i:i + 2048, None] ^ _XOR[:hashes]) * _MULTIPLY[:hashes]).min(axis=0))
     return found
 
 
+def _short(values: np.ndarray) -> bytes:
+    """A byte of each MinHash value."""
+    return ((values * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8).tobytes()
+
+
 @lru_cache
 def least_matches(similarity: float) -> tuple[int, ...]:
     """After each batch, the equal hashes a pair needs to stay a candidate.
@@ -79,7 +87,7 @@ def least_matches(similarity: float) -> tuple[int, ...]:
     """
     t = similarity
     out = []
-    for n in range(BATCH, HASHES + 1, BATCH):
+    for n in range(BATCH, LONG_HASHES + 1, BATCH):
         chance, m = 0.0, -1
         while chance < MISS:
             m += 1
@@ -101,9 +109,9 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
                         for x in (digest, sig, bands):
                             x.append(None)
                         continue
-                    values = signature(s)
+                    values = signature(s, HASHES)
                     digest.append(xxhash.xxh3_128_digest(s.tobytes()))
-                    sig.append(((values * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8).tobytes())
+                    sig.append(_short(values))
                     key = np.arange(BANDS, dtype=np.uint64)
                     for k in range(ROWS):
                         key = (key ^ values[k::ROWS]) * _MIX
@@ -120,8 +128,10 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
 def _candidates(members: DataFrame, similarity: float, best_only: bool) -> DataFrame:
     """``a, b`` with signatures alike enough, from ``bucket, node, group, sig`` rows.
 
-    Only nodes of different groups are compared. ``best_only`` keeps, for each node,
-    the partner with most equal hashes.
+    Only nodes of different groups are compared. ``best_only`` keeps two partners for
+    each node: the one with most equal hashes, and the one with most partners itself.
+    Copies of one text differ more from each other than from that text, so the second
+    joins them where the first would leave many small groups.
     """
     need = least_matches(similarity + (1 - similarity) / 256)
 
@@ -136,7 +146,7 @@ def _candidates(members: DataFrame, similarity: float, best_only: bool) -> DataF
             right = left + 1 + np.arange(len(left)) - np.repeat(np.cumsum(count) - count, count)
             keep = group[left] != group[right]
             left, right, same = left[keep], right[keep], np.zeros(int(keep.sum()), np.int64)
-            for i, least in enumerate(need):
+            for i, least in enumerate(need[:sig.shape[1] // BATCH]):
                 cut = slice(i * BATCH, (i + 1) * BATCH)
                 same = same + (sig[left, cut] == sig[right, cut]).sum(axis=1)
                 keep = same >= least
@@ -147,17 +157,21 @@ def _candidates(members: DataFrame, similarity: float, best_only: bool) -> DataF
     def found(rows: pa.Table) -> pa.RecordBatch:
         bucket = rows["bucket"].to_numpy()
         node, group = rows["node"].to_numpy(), rows["group"].to_numpy()
-        sig = np.frombuffer(b"".join(rows["sig"].to_pylist()), np.uint8).reshape(len(node), HASHES)
+        sig = np.frombuffer(b"".join(rows["sig"].to_pylist()), np.uint8).reshape(len(node), -1)
         edges = np.flatnonzero(np.append(bucket[1:] != bucket[:-1], True))
         later = np.repeat(edges, np.diff(np.append(-1, edges))) - np.arange(len(node))
-        out = [np.zeros((3, 0), np.int64)]
+        out = [np.zeros((4, 0), np.int64)]
         for a, b, same in pairs(node, group, later, sig):
-            x = np.stack([np.minimum(a, b), np.maximum(a, b), same])
+            x = np.stack([np.minimum(a, b), np.maximum(a, b), same, same])
             if best_only:
-                x = np.concatenate([x, x[[1, 0, 2]]], axis=1)
-            out.append(_first(x, best_only))
-        a, b, same = _first(np.concatenate(out, axis=1), best_only)
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(same)], ["a", "b", "same"])
+                x = np.concatenate([x, x[[1, 0, 2, 3]]], axis=1)
+                _, place, partners = np.unique(x[0], return_inverse=True, return_counts=True)
+                x[3] = partners[place[np.roll(np.arange(x.shape[1]), x.shape[1] // 2)]]
+                x = np.concatenate([_best(x, 2), _best(x, 3)], axis=1)
+            out.append(x)
+        x = np.concatenate(out, axis=1)
+        x = np.concatenate([_best(x, 2), _best(x, 3)], axis=1) if best_only else _pairs(x)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in x], ["a", "b", "same", "partners"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -178,22 +192,24 @@ def _candidates(members: DataFrame, similarity: float, best_only: bool) -> DataF
             yield found(pa.Table.from_batches(held))
 
     out = (members.repartition("bucket").sortWithinPartitions("bucket")
-           .mapInArrow(run, "a long, b long, same long"))
+           .mapInArrow(run, "a long, b long, same long, partners long"))
     if best_only:
-        return out.groupBy("a").agg(F.max_by("b", F.struct("same", -F.col("b"))).alias("b"))
+        return out.groupBy("a").agg(*[F.max_by("b", F.struct(by, -F.col("b"))).alias(by)
+                                      for by in ("same", "partners")]).select(
+            "a", F.explode(F.array_distinct(F.array("same", "partners"))).alias("b"))
     return out.select("a", "b").distinct()
 
 
-def _first(x: np.ndarray, best_only: bool) -> np.ndarray:
-    """Each pair once, or each node's best pair."""
-    order = np.lexsort((x[1], -x[2], x[0]) if best_only else (x[1], x[0]))
-    x = x[:, order]
-    if not x.shape[1]:
-        return x
-    new = x[0, 1:] != x[0, :-1]
-    if not best_only:
-        new |= x[1, 1:] != x[1, :-1]
-    return x[:, np.append(True, new)]
+def _pairs(x: np.ndarray) -> np.ndarray:
+    """Each pair once."""
+    x = x[:, np.lexsort((x[1], x[0]))]
+    return x[:, np.append(True, (x[:2, 1:] != x[:2, :-1]).any(axis=0))] if x.shape[1] else x
+
+
+def _best(x: np.ndarray, by: int) -> np.ndarray:
+    """Of columns ``a, b, ...``, the one with the largest value in a row for each ``a``."""
+    x = x[:, np.lexsort((x[1], -x[by], x[0]))]
+    return x[:, np.append(True, x[0, 1:] != x[0, :-1])] if x.shape[1] else x
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -236,8 +252,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8,
 
     Texts with the same set count as one. Those that share a MinHash band are
     compared a batch of hashes at a time, and dropped once a similarity over the
-    threshold has become improbable. Each first meets only its most similar partner.
-    Then candidates that are still in different groups are all compared. Links are
+    threshold has become improbable. Each first meets only its best partners; then
+    candidates that are still in different groups are all compared. Links are
     confirmed on whole shingle sets.
 
     Null and empty texts have no shingles and stay alone. Rows that repeat an id are
@@ -260,38 +276,46 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8,
     buckets = stored(banded.join(shared, "bucket"), "buckets")
     sigs = nodes.select("node", "sig")
 
-    members = _in_blocks(buckets).withColumn("group", F.col("node")).join(sigs, "node")
-    nearest = stored(_candidates(members, similarity, best_only=True), "nearest")
-    involved = nearest.select(F.col("a").alias("node"))
-    sets = stored(_shingle_sets(texts.join(involved, texts["id"] == involved["node"], "left_semi"), width), "sets")
-    first = stored(_confirmed(nearest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                              .distinct(), sets, similarity), "links")
-
-    groups = connected_components(first)
-    open_nodes = (buckets.join(involved, "node", "left_semi").join(groups, "node", "left")
-                  .withColumn("group", F.coalesce("component", "node")).drop("component"))
-    apart = (open_nodes.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-             .where("low <> high").select("bucket"))
-    members = _in_blocks(open_nodes.join(apart, "bucket")).join(sigs, "node")
-    second = stored(_confirmed(_candidates(members, similarity, best_only=False), sets, similarity), "more-links")
-
-    names = connected_components(first.union(second))
+    # Rounds that try two partners for each node, then one that tries all that is left.
+    groups = links = sets = None
+    for turn, best_only in enumerate((True, True, False)):
+        members = buckets.withColumn("group", F.col("node"))
+        if turn:
+            named = (buckets.join(sets.select("node"), "node").join(groups, "node", "left")
+                     .withColumn("group", F.coalesce("component", "node")).drop("component"))
+            apart = (named.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+                     .where("low <> high").select("bucket"))
+            members = named.join(apart, "bucket")
+            sigs = sets.select("node", "sig")
+        found = _candidates(_in_blocks(members).join(sigs, "node"), similarity, best_only)
+        pairs = stored(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+                       f"pairs-{turn}")
+        if not turn:
+            involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+            sets = stored(_shingle_sets(texts.join(involved, texts["id"] == involved["node"], "left_semi"), width),
+                          "sets")
+        new = stored(_confirmed(pairs, sets, similarity), f"links-{turn}")
+        links = new if links is None else links.union(new)
+        groups = connected_components(links)
     same_set = sketches.select("id", "n", "digest").join(nodes.select("digest", "node"), "digest", "left")
-    return (same_set.join(names, "node", "left")
+    return (same_set.join(groups, "node", "left")
             .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "node", "id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
+    """``node, shingles, sig`` with a long signature."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                sets = [shingle_hashes(t.as_py(), width).tobytes() for t in part.column(1)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())],
-                                                 ["node", "shingles"])
+                sets = [shingle_hashes(t.as_py(), width) for t in part.column(1)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([s.tobytes() for s in sets], pa.binary()),
+                     pa.array([_short(signature(s, LONG_HASHES)) for s in sets], pa.binary())],
+                    ["node", "shingles", "sig"])
 
-    return texts.mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"])
+    return texts.mapInArrow(run, "node long, shingles binary, sig binary").dropDuplicates(["node"])
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
