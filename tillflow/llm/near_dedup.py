@@ -19,7 +19,7 @@ BANDS, ROWS = 40, 5
 HASHES = BANDS * ROWS
 #: Hashes of the texts that have a candidate: later rounds tell pairs near the threshold
 #: apart, which takes longer signatures.
-LONG_HASHES = 720
+LONG_HASHES = 1000
 #: Signatures are compared in batches of this many hashes.
 BATCH = 40
 #: Chance that a pair at the threshold is pruned at one comparison.
