@@ -55,7 +55,7 @@ class CompressionClassifier:
         words = WORD.findall((text or "").lower())
         gain = np.fromiter(map(self.gains.__getitem__, words), np.int16, len(words))
         count = np.array([np.count_nonzero(gain >= g) for g in GAINS])
-        return np.append(np.log((count + 0.2) / (len(words) + 30)) + 5, 1.0)
+        return np.append(np.log(100 * count / (len(words) + 30) + 0.1), 1.0)
 
     def score(self, text: str | None) -> float:
         """Probability that the text is toxic."""
