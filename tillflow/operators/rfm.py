@@ -81,13 +81,18 @@ def rfm_metrics(tx: DataFrame, by: list[str] | None = None,
         joined = per_customer
     out = joined.where(F.col(keys[-1]).isNotNull()).select(
         *by, *keys,
-        F.timestamp_diff("DAY", F.col("__last"), snapshot).cast("long").alias("Recency"),
+        F.extract(F.lit("DAY"), snapshot - F.col("__last")).cast("long").alias("Recency"),
         F.col("Frequency").cast("long").alias("Frequency"),
         "Monetary",
     )
     return out
 
 
+def _exact(name: str):
+    """A sum of money without the error of floating point, to a millionth."""
+    return F.col(name).try_cast("decimal(27,6)")
+
+
 def rfm_scores(metrics: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Add 0/1 scores against the mean over customers (per ``by`` group if given).
 
@@ -99,20 +104,20 @@ def rfm_scores(metrics: DataFrame, by: list[str] | None = None) -> DataFrame:
     stats = [
         F.sum("Recency").alias("__sr"), F.count("Recency").alias("__nr"),
         F.sum("Frequency").alias("__sf"), F.count(F.lit(1)).alias("__n"),
-        F.sum("Monetary").alias("__sm"), F.avg("Monetary").alias("__am"),
+        F.sum(_exact("Monetary")).alias("__sm"),
     ]
     if by:
         joined = metrics.join(metrics.groupBy(*by).agg(*stats), by, "inner")
-        s = {k: F.col(k) for k in ("__sr", "__nr", "__sf", "__n", "__sm", "__am")}
+        s = {k: F.col(k) for k in ("__sr", "__nr", "__sf", "__n", "__sm")}
     else:
         # One scalar subquery returning a struct: the means are computed once.
         one = metrics.agg(F.struct(*stats).alias("__stats")).scalar()
-        s = {k: one[k] for k in ("__sr", "__nr", "__sf", "__n", "__sm", "__am")}
+        s = {k: one[k] for k in ("__sr", "__nr", "__sf", "__n", "__sm")}
         joined = metrics
     ids = [c for c in metrics.columns if c not in by and c not in ("Recency", "Frequency", "Monetary")]
     r = F.coalesce(F.col("Recency").cast("decimal(38,0)") * s["__nr"] < s["__sr"], F.lit(False))
     f = F.col("Frequency").cast("decimal(38,0)") * s["__n"] > s["__sf"]
-    m = F.col("Monetary") > s["__am"]
+    m = _exact("Monetary") * s["__n"].cast("decimal(10,0)") > s["__sm"]
     return joined.select(
         *by, *ids, "Recency", "Frequency", "Monetary",
         r.cast("int").alias("R_score"),

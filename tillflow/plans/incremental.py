@@ -84,7 +84,7 @@ def merge_pending(spark: SparkSession, lines: DataFrame, state_dir: str,
     current = latest_version(spark, state_dir)
     files = lines.groupBy("source_file").agg(F.min("loaded_at").alias("first_loaded_at"))
     if until is not None:
-        files = files.where(F.col("first_loaded_at") <= F.lit(until))
+        files = files.where(F.col("first_loaded_at") <= F.lit(str(until)).cast("timestamp_ntz"))
     if current:
         done = spark.read.parquet(f"{current}/batches")
         files = files.join(done.select("source_file"), "source_file", "left_anti")

@@ -151,9 +151,8 @@ def write_csv(df: DataFrame, path: str) -> str:
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         if f.dataType.typeName() in ("timestamp_ntz", "timestamp"):
-            whole = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-            frac = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-            c = F.when(F.date_format(c, "SSSSSS") == "000000", whole).otherwise(frac)
+            text = c.cast("string")  # formatting functions would read it in the session's zone
+            c = F.when(F.contains(text, F.lit(".")), F.rpad(text, 26, "0")).otherwise(text)
         out.append(c.alias(f.name))
     df.select(*out).write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
     return path
