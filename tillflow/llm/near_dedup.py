@@ -109,9 +109,10 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
                         for x in (digest, sig, bands):
                             x.append(None)
                         continue
-                    values = signature(s, HASHES)
+                    short = _short(signature(s, HASHES))
                     digest.append(xxhash.xxh3_128_digest(s.tobytes()))
-                    sig.append(_short(values))
+                    sig.append(short)
+                    values = np.frombuffer(short, np.uint8).astype(np.uint64)
                     key = np.arange(BANDS, dtype=np.uint64)
                     for k in range(ROWS):
                         key = (key ^ values[k::ROWS]) * _MIX
@@ -126,16 +127,18 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _candidates(members: DataFrame, similarity: float, best_only: bool) -> DataFrame:
-    """``a, b`` with signatures alike enough, from ``bucket, node, group, sig`` rows.
+    """``a, b`` with signatures alike enough, from ``bucket, band, block, node, group, sig`` rows.
 
-    Only nodes of different groups are compared. ``best_only`` keeps two partners for
+    Only nodes of different groups are compared, and a pair counts in the first band
+    that it shares, so that a large family isn't found anew in every band. ``best_only`` keeps two partners for
     each node: the one with most equal hashes, and the one with most partners itself.
     Copies of one text differ more from each other than from that text, so the second
     joins them where the first would leave many small groups.
     """
     need = least_matches(similarity + (1 - similarity) / 256)
 
-    def pairs(node: np.ndarray, group: np.ndarray, later: np.ndarray, sig: np.ndarray) -> Iterator[tuple]:
+    def pairs(node: np.ndarray, group: np.ndarray, band: np.ndarray, block: np.ndarray,
+              later: np.ndarray, sig: np.ndarray) -> Iterator[tuple]:
         """Each row with the later ones of its bucket, some at a time."""
         ends = np.cumsum(later)
         at = 0
@@ -144,24 +147,26 @@ def _candidates(members: DataFrame, similarity: float, best_only: bool) -> DataF
             count = later[at:to]
             left = np.repeat(np.arange(at, to), count)
             right = left + 1 + np.arange(len(left)) - np.repeat(np.cumsum(count) - count, count)
-            keep = group[left] != group[right]
+            keep = (group[left] != group[right]) & ((block[left] != block[right]) | (block[left] < 0))
             left, right, same = left[keep], right[keep], np.zeros(int(keep.sum()), np.int64)
             for i, least in enumerate(need[:sig.shape[1] // BATCH]):
                 cut = slice(i * BATCH, (i + 1) * BATCH)
                 same = same + (sig[left, cut] == sig[right, cut]).sum(axis=1)
                 keep = same >= least
                 left, right, same = left[keep], right[keep], same[keep]
-            yield node[left], node[right], same
+            alike = (sig[left, :HASHES] == sig[right, :HASHES]).reshape(-1, BANDS, ROWS).all(axis=2)
+            keep = alike.argmax(axis=1) == band[left]
+            yield node[left[keep]], node[right[keep]], same[keep]
             at = to
 
     def found(rows: pa.Table) -> pa.RecordBatch:
         bucket = rows["bucket"].to_numpy()
-        node, group = rows["node"].to_numpy(), rows["group"].to_numpy()
+        node, group, band, block = (rows[c].to_numpy() for c in ("node", "group", "band", "block"))
         sig = np.frombuffer(b"".join(rows["sig"].to_pylist()), np.uint8).reshape(len(node), -1)
         edges = np.flatnonzero(np.append(bucket[1:] != bucket[:-1], True))
         later = np.repeat(edges, np.diff(np.append(-1, edges))) - np.arange(len(node))
         out = [np.zeros((4, 0), np.int64)]
-        for a, b, same in pairs(node, group, later, sig):
+        for a, b, same in pairs(node, group, band, block, later, sig):
             x = np.stack([np.minimum(a, b), np.maximum(a, b), same, same])
             if best_only:
                 x = np.concatenate([x, x[[1, 0, 2, 3]]], axis=1)
@@ -170,7 +175,7 @@ def _candidates(members: DataFrame, similarity: float, best_only: bool) -> DataF
                 x = np.concatenate([_best(x, 2), _best(x, 3)], axis=1)
             out.append(x)
         x = np.concatenate(out, axis=1)
-        x = np.concatenate([_best(x, 2), _best(x, 3)], axis=1) if best_only else _pairs(x)
+        x = _pairs(np.concatenate([_best(x, 2), _best(x, 3)], axis=1) if best_only else x)
         return pa.RecordBatch.from_arrays([pa.array(c) for c in x], ["a", "b", "same", "partners"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,13 +237,18 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
 
 
 def _in_blocks(buckets: DataFrame) -> DataFrame:
-    """Splits buckets of over ``BLOCK`` nodes so that any two blocks meet in some task."""
+    """Splits buckets of over ``BLOCK`` nodes so that any two blocks meet in some task.
+
+    ``block`` numbers the nodes where two blocks meet, and is -1 where one is alone:
+    only there are its nodes compared with each other.
+    """
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     mine = F.pmod(F.hash("node"), blocks)
     other = F.explode(F.sequence(F.lit(0), blocks - 1))
     return (buckets.withColumn("mine", mine).withColumn("other", other)
             .withColumn("bucket", F.when(F.col("size") <= BLOCK, F.col("bucket")).otherwise(
                 F.xxhash64("bucket", F.least("mine", "other"), F.greatest("mine", "other"))))
+            .withColumn("block", F.when(F.col("mine") == F.col("other"), F.lit(-1)).otherwise(F.col("mine")))
             .drop("mine", "other", "size"))
 
 
@@ -271,7 +281,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8,
     nodes = stored(sketches.where("n > 0 and id is not null").groupBy("digest").agg(
         F.min("id").alias("node"), F.any_value("sig").alias("sig"), F.any_value("bands").alias("bands")), "nodes")
 
-    banded = nodes.select("node", F.explode("bands").alias("bucket"))
+    banded = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     buckets = stored(banded.join(shared, "bucket"), "buckets")
     sigs = nodes.select("node", "sig")
