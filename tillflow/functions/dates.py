@@ -81,6 +81,7 @@ def _stage_parts(df: DataFrame, value: Column) -> DataFrame:
     return df.withColumns({
         _P + "lng": F.when(is_number, t.try_cast("bigint")),
         _P + "num": F.when(is_number & t.try_cast("bigint").isNull(), t.try_cast("decimal(38,9)")),
+        _P + "days": F.when(is_number & t.try_cast("bigint").isNull(), t.try_cast("decimal(24,16)")),
         _P + "isnum": is_number,
         _P + "ok": ~is_number & t.rlike(_TEXT_DATE),
         _P + "tok": F.when(~is_number, F.split(t, r"[-/.:,T\s]+")),
@@ -121,7 +122,8 @@ def _numeric_rules() -> tuple[Column, Column]:
         unix = F.when(cond, value) if unix is None else unix.when(cond, value)
         unix_rule = F.when(cond, F.lit(name)) if unix_rule is None else unix_rule.when(cond, F.lit(name))
 
-    serial_micros = F.coalesce(lng * 86400000000, (num * F.lit(86400000000)).cast("long"))
+    # A day holds 86.4 billion microseconds, so nine decimals of a day aren't enough.
+    serial_micros = F.coalesce(lng * 86400000000, (_c("days") * F.lit(86400000000)).cast("long"))
     serial = F.when((magnitude < _SERIAL_LIMIT) & (F.coalesce(lng.cast("double"), num.cast("double")) >= 0),
                     _add_micros(_SERIAL_EPOCH, serial_micros))
     parsed = F.coalesce(compact, unix, serial)

@@ -55,9 +55,11 @@ def drop_missing(df: DataFrame, columns: list[str]) -> DataFrame:
     if len(present) < len(columns):
         log.warning("drop_missing: ignoring absent column(s) %s",
                     [c for c in columns if c not in df.columns])
-    if not present:
-        return df
-    return df.na.drop(how="any", subset=present)
+    for c in present:  # plain conditions, which a Parquet scan can use
+        df = df.where(F.col(f"`{c}`").isNotNull())
+        if isinstance(df.schema[c].dataType, (T.FloatType, T.DoubleType)):
+            df = df.where(~F.isnan(F.col(f"`{c}`")))
+    return df
 
 
 def split_list(value: str | None) -> list[str]:

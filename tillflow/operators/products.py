@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.expressions import unicode_trim
+from tillflow.session import materialize
 
 PRICE_BINS = 49   # 50 log-spaced edges between the smallest and largest positive price
 
@@ -112,13 +113,15 @@ def price_histogram(tx: DataFrame, bins: int = PRICE_BINS) -> DataFrame:
     all prices are equal every line is in bin 1. Always ``bins`` rows.
     """
     spark = SparkSession.getActiveSession()
-    logp = tx.where(F.col("UnitPrice") > 0).select(F.log10("UnitPrice").alias("lp"))
+    # One row for each price, stored once: the bounds and the bins both read it.
+    logp = materialize(tx.where(F.col("UnitPrice") > 0).groupBy("UnitPrice").agg(F.count(F.lit(1)).alias("n"))
+                       .select(F.log10("UnitPrice").alias("lp"), "n"))
     bounds = logp.agg(F.struct(F.min("lp").alias("lo"), F.max("lp").alias("hi"))).scalar()
     lo, hi = bounds["lo"], bounds["hi"]
     width = (hi - lo) / bins
     raw_bin = F.floor((F.col("lp") - lo) / width).cast("int") + 1
     b = F.when(hi == lo, F.lit(1)).otherwise(F.least(F.greatest(raw_bin, F.lit(1)), F.lit(bins)))
-    counts = logp.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("lines"))
+    counts = logp.groupBy(b.alias("bin")).agg(F.sum("n").alias("lines"))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return grid.join(counts, "bin", "left").select(
         "bin",

@@ -199,7 +199,12 @@ def retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return retail.cleaning_audit(_lines(spark, data_dir))
+    """Rows before and after each cleaning step, also added to the audit history in the shared folder."""
+    from tillflow.plans import pipelines
+    from tillflow.session import materialize, shared_dir
+    audit = materialize(retail.cleaning_audit(_lines(spark, data_dir)))
+    pipelines.append_audit(audit, "invoice_lines", f"{shared_dir(spark)}/tillflow/cleaning_audit")
+    return audit
 
 
 # -- sales ------------------------------------------------------------------------------

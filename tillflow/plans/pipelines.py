@@ -153,24 +153,23 @@ def ingest_invoice_lines(raw: DataFrame) -> DataFrame:
 
 
 def write_ingested(spark: SparkSession, ingested: DataFrame, path: str) -> DataFrame:
-    """Store the typed table partitioned by ``invoice_month`` and read it back."""
+    """Store the typed table partitioned by ``invoice_month`` and read it back.
+
+    Rows are gathered by month first, large months over several tasks, so the number
+    of files follows the data and not tasks times months.
+    """
     schema = ingested.schema
-    ingested.write.mode("errorifexists").partitionBy("invoice_month").parquet(path)
+    ingested.hint("rebalance", "invoice_month").write.mode("errorifexists").partitionBy("invoice_month").parquet(path)
     return spark.read.schema(schema).parquet(path).select(*INGEST_COLUMNS)
 
 
 def quarantine(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
-    """Write rows passing every check to ``<path>/valid`` and failing rows, with
-    their first failed check as ``reason``, to ``<path>/quarantine``; return the
-    quarantined rows. Checks run once: the flagged table is stored first."""
-    flagged_path = f"{path}/flagged"
-    quality.with_quarantine_reason(raw).write.mode("errorifexists").parquet(flagged_path)
-    flagged = spark.read.parquet(flagged_path)
-    flagged.where(F.col("reason").isNull()).drop("reason") \
-        .write.mode("errorifexists").parquet(f"{path}/valid")
-    flagged.where(F.col("reason").isNotNull()) \
-        .write.mode("errorifexists").parquet(f"{path}/quarantine")
-    return spark.read.parquet(f"{path}/quarantine")
+    """Write all rows in one pass, those passing every check under
+    ``<path>/passed=true`` and failing rows, with their first failed check as
+    ``reason``, under ``<path>/passed=false``; return the failing rows."""
+    flagged = quality.with_quarantine_reason(raw).withColumn("passed", F.col("reason").isNull())
+    flagged.write.mode("errorifexists").partitionBy("passed").parquet(path)
+    return spark.read.schema(flagged.schema).parquet(path).where(~F.col("passed")).drop("passed")
 
 
 # -- end-to-end reports -----------------------------------------------------------------------
@@ -199,6 +198,12 @@ def write_report(tx: DataFrame, segments: DataFrame, path: str) -> dict[str, str
     return written
 
 
+def append_audit(audit: DataFrame, source: str, path: str) -> None:
+    """Add one run's audit rows to the history at ``path``, which is split by source."""
+    audit.withColumns({"source": F.lit(source), "audited_at": F.current_timestamp()}) \
+        .write.mode("append").partitionBy("source").parquet(path)
+
+
 def retail_segment_report(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     """Raw invoice lines to the written report: clean view, guessed mapping, RFM
     segments, report datasets and the cleaning audit. Returns the eight-row
@@ -211,8 +216,7 @@ def retail_segment_report(spark: SparkSession, raw: DataFrame, path: str) -> Dat
     rfm.analyze_all(tx).write.mode("errorifexists").parquet(rfm_path)
     segments = spark.read.parquet(rfm_path)
     written = write_report(tx, segments, f"{path}/report")
-    retail.cleaning_audit(raw).withColumn("source", F.lit("invoice_lines")) \
-        .write.mode("append").parquet(f"{path}/cleaning_audit")
+    append_audit(retail.cleaning_audit(raw), "invoice_lines", f"{path}/cleaning_audit")
     return spark.read.parquet(written["segment_summary"]).select(*rfm.SUMMARY_COLUMNS)
 
 

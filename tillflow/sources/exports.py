@@ -14,6 +14,7 @@ from __future__ import annotations
 import csv
 import io
 import logging
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -58,6 +59,7 @@ def detect_encoding(content: bytes, allowed: tuple[str, ...] = ENCODINGS) -> tup
 def _records(text: str):
     """Data records of a CSV text: header skipped, blank lines ignored, fields by
     position padded or cut to eight."""
+    csv.field_size_limit(sys.maxsize)  # a field may be as long as its file
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"',
                         doublequote=True, strict=False)
     header_seen = False
