@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions import dates
-from tillflow.operators import cleaning, mapping, products, quality, rfm, sales
+from tillflow.operators import cleaning, cohorts, facts, mapping, products, quality, rfm, sales
 from tillflow.plans import retail
 from tillflow.session import read_table
 
@@ -27,10 +27,12 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean_stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean view computed once into the checkpoint folder, for jobs that read
-    it in several branches (a ranking and its labels, a total and a subquery)."""
-    from tillflow.session import materialize
-    return materialize(_clean(spark, data_dir))
+    """The clean view written once as Parquet, for jobs that read it in several branches;
+    each branch then reads only its own columns."""
+    from tillflow.session import run_dir
+    path = f"{run_dir(spark, 'clean_invoice_lines')}/lines"
+    _clean(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,6 +192,16 @@ def rfm_for_period_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.segment_summary(rfm.analyze_all(tx))
 
 
+def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month come back."""
+    return cohorts.monthly_cohort_retention(_clean(spark, data_dir))
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers' moves between segments from quarter to quarter."""
+    return cohorts.segment_migration(_clean(spark, data_dir))
+
+
 def dataset_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dataset_kpis(_clean(spark, data_dir))
 
@@ -264,21 +276,32 @@ def product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_revenue_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = _clean_stored(spark, data_dir)
+    tx = products.product_totals(_clean(spark, data_dir))
     ranked = products.label_ranking(products.top_revenue(tx), products.product_labels(tx))
     return ranked.select("rank", "StockCode", "label", "sales")
 
 
 def product_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.product_kpis(_clean_stored(spark, data_dir))
+    return products.product_kpis(_clean(spark, data_dir))
 
 
 def top_product_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = _clean_stored(spark, data_dir)
+    tx = products.product_totals(_clean(spark, data_dir))
     return products.top_product_facts(products.top_quantity(tx), products.top_revenue(tx),
                                       products.product_labels(tx))
 
 
+def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer segment buys most."""
+    tx = _clean_stored(spark, data_dir)
+    return products.segment_top_products(tx, rfm.analyze_all(tx))
+
+
+def fact_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline facts on data, customers, segments, months and products."""
+    return facts.fact_sheet(_lines(spark, data_dir), _clean_stored(spark, data_dir))
+
+
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.price_histogram(_clean(spark, data_dir))
 

@@ -169,3 +169,27 @@ def read_csv(spark, path: str, schema: str) -> DataFrame:
     """
     return spark.read.options(**_CSV_OPTIONS).option("nullValue", "\u0000").option(
         "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").schema(schema).csv(path)
+
+
+#: Types of the standard fields that aren't text.
+NUMBERS = {"Quantity": "bigint", "UnitPrice": "double", "CustomerID": "bigint"}
+
+
+def read_csv_folder(spark, path: str, numbers: dict[str, str] | None = None) -> DataFrame:
+    """A folder of UTF-8 CSV files as one table, one row per data line.
+
+    Records may not span lines, so Spark can split a file of any size over many tasks.
+    Column names come from the header, and a file whose header differs stops the job.
+    Null tokens become null, columns in ``numbers`` get the type given there (null where
+    the text isn't such a number), and other text stays as written. A missing path fails.
+    """
+    reader = spark.read.options(**_CSV_OPTIONS | {"multiLine": "false"})
+    header = reader.csv(path).schema
+    rows = reader.option("enforceSchema", "false").schema(header).csv(path)
+    types = NUMBERS if numbers is None else numbers
+
+    def read(name: str):
+        text = F.col(f"`{name}`")
+        known = F.when(~text.isin(*NULL_TOKENS), text)
+        return (known.try_cast(types[name]) if name in types else known).alias(name)
+    return rows.select(*[read(n) for n in header.names])
