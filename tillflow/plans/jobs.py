@@ -360,9 +360,13 @@ def conform_merchant_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_order_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order log on the standard schema by a mapping guessed from its names."""
+    """The order log on the standard schema by a mapping guessed from its names, which is
+    added to the mapping history in the shared folder."""
     from tillflow.plans import pipelines
-    return pipelines.conform_order_log(read_table(spark, data_dir, "order_log"))[0]
+    from tillflow.session import shared_dir
+    conformed, guess = pipelines.conform_order_log(read_table(spark, data_dir, "order_log"))
+    pipelines.append_mapping(spark, guess, "order_log", f"{shared_dir(spark)}/tillflow/guessed_mappings")
+    return conformed
 
 
 def cross_source_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,8 +429,14 @@ def order_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- file sources -------------------------------------------------------------------------------
 
 def read_mixed_encoding_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the CSV exports as text, stored with a list of each file's encoding."""
+    from tillflow.session import run_dir
     from tillflow.sources import exports
-    return exports.read_mixed_encoding_exports(read_table(spark, data_dir, "export_files"))
+    folder = run_dir(spark, "read_mixed_encoding_exports")
+    exports.read_mixed_encoding_exports(read_table(spark, data_dir, "export_files")).write.parquet(f"{folder}/lines")
+    lines = spark.read.parquet(f"{folder}/lines")
+    exports.encoding_log(lines).write.parquet(f"{folder}/encodings")
+    return lines
 
 
 def read_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:

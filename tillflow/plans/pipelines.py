@@ -204,6 +204,14 @@ def append_audit(audit: DataFrame, source: str, path: str) -> None:
         .write.mode("append").partitionBy("source").parquet(path)
 
 
+def append_mapping(spark: SparkSession, guess: dict[str, str | None], source: str, path: str) -> None:
+    """Add a guessed mapping to the history at ``path``: a row per standard field, with a
+    null ``source_column`` where no column matched."""
+    spark.createDataFrame([(source, field, column) for field, column in guess.items()],
+                          "source string, field string, source_column string") \
+        .withColumn("guessed_at", F.current_timestamp()).write.mode("append").parquet(path)
+
+
 def retail_segment_report(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     """Raw invoice lines to the written report: clean view, guessed mapping, RFM
     segments, report datasets and the cleaning audit. Returns the eight-row

@@ -56,9 +56,9 @@ def detect_encoding(content: bytes, allowed: tuple[str, ...] = ENCODINGS) -> tup
     return None, None
 
 
-def _records(text: str):
+def _records(text: str, path: str):
     """Data records of a CSV text: header skipped, blank lines ignored, fields by
-    position padded or cut to eight."""
+    position. Missing fields are null; values beyond the eighth field stop the job."""
     csv.field_size_limit(sys.maxsize)  # a field may be as long as its file
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"',
                         doublequote=True, strict=False)
@@ -69,6 +69,8 @@ def _records(text: str):
         if not header_seen:
             header_seen = True
             continue
+        if any(fields[8:]):
+            raise ValueError(f"{path}, line {reader.line_num}: {len(fields)} fields where 8 are expected")
         yield (fields + [None] * 8)[:8]
 
 
@@ -84,7 +86,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch],
                 continue
             log.info("%s: read as %s", path, enc)
             cols: dict[str, list] = {k: [] for k in _RECORD_SCHEMA.names}
-            for i, fields in enumerate(_records(text), start=1):
+            for i, fields in enumerate(_records(text, path), start=1):
                 cols["source_path"].append(path)
                 cols["line_no"].append(i)
                 cols["encoding"].append(enc)
@@ -104,7 +106,7 @@ def read_mixed_encoding_exports(files: DataFrame) -> DataFrame:
 
     Columns are taken by position and named as the eight standard fields; the
     null tokens become null, other values stay exactly as written. The chosen
-    encoding is kept per row and logged per file.
+    encoding is kept per row; :func:`encoding_log` lists it per file.
     """
     recs = files.select("path", "content").mapInArrow(
         lambda it: _decode_batches(it, ENCODINGS), RECORD_DDL)

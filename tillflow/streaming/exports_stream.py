@@ -3,14 +3,15 @@ sales and weekday-hour order counts kept current as files arrive, late rows
 included.
 
 The stream is read with ``spark.readStream`` from a landing folder of Parquet
-export files (files are expected to land in ``loaded_at`` order). Each
-micro-batch goes through ``foreachBatch``:
+export files, which may land in any order. Each micro-batch goes through ``foreachBatch``:
 
 1. the batch's rows are reduced to one row per distinct combination of the
    eight export columns, keeping the earliest ``(loaded_at, source_file)``;
-2. rows already in the sink (committed by earlier batches) are removed with a
-   null-safe anti join, so a row re-sent in a later file is not counted again;
-3. the new rows, the month partials of the valid new rows and their new
+2. rows already in the sink (committed by earlier batches) are left out, so a row
+   re-sent in a later file is not counted again; one that was loaded earlier than
+   the sink's is added, and readers take the earliest, so results don't depend on
+   how files fall into batches;
+3. the rows, the month partials of the valid new rows and their new
    (weekday, hour, invoice) cells are written to a fresh folder for the batch;
 4. a commit row ``(batch_id, folder)`` is appended to the sink's commit table.
 
@@ -113,12 +114,16 @@ def process_batch(sink: CommittedSink, batch: DataFrame, batch_id: int) -> None:
     if sink.committed(batch_id):
         return
     spark = sink.spark
-    seen = sink.read("lines", LINES_DDL)
-    new_lines = _null_safe_anti(first_rows(batch.select(*LINE_COLUMNS)), seen, KEYS)
+    load = F.struct("loaded_at", "source_file")
+    seen = deduplicated_lines(sink).select(*[F.col(k).alias(f"__r_{k}") for k in KEYS], load.alias("__seen"))
+    same = [F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in KEYS]
+    new_lines = (first_rows(batch.select(*LINE_COLUMNS)).join(seen, same, "left")
+                 .where(F.col("__seen").isNull() | (load < F.col("__seen")))
+                 .select(*LINE_COLUMNS, F.col("__seen").isNull().alias("is_new")))
     folder = sink.new_folder(batch_id)
     new_lines.write.mode("errorifexists").parquet(f"{folder}/lines")
-    written = spark.read.schema(LINES_DDL).parquet(f"{folder}/lines")
-    valid = valid_sales_rows(written)
+    written = spark.read.schema(f"{LINES_DDL}, is_new boolean").parquet(f"{folder}/lines")
+    valid = valid_sales_rows(written.where("is_new"))
     ts = F.col("ts")
     valid.groupBy(F.format_string("%04d-%02d", F.year(ts), F.month(ts)).alias("month")).agg(
         F.sum(F.col("Quantity") * F.col("UnitPrice")).alias("sales"),
@@ -150,7 +155,7 @@ def run_export_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
 
 def deduplicated_lines(sink: CommittedSink) -> DataFrame:
     """The sink's lines: one row per distinct export row, earliest load kept."""
-    return sink.read("lines", LINES_DDL).select(*LINE_COLUMNS)
+    return first_rows(sink.read("lines", LINES_DDL)).select(*LINE_COLUMNS)
 
 
 def monthly_sales(sink: CommittedSink) -> DataFrame:
