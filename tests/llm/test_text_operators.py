@@ -177,6 +177,33 @@ def test_license_notices(spark):
         1: ["MIT"], 2: [], 3: [], 4: ["Apache"]}
 
 
+def test_license_notices_wrapped_over_lines(spark):
+    mit = """/*
+ * Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal
+ * in the Software without restriction, including without limitation the rights
+ * to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+ * copies of the Software, and to permit persons to whom the Software is
+ * furnished to do so, subject to the following conditions:
+ */"""
+    apache = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License."""
+    lesser = """// This library is free software; you can redistribute it and/or
+// modify it under the terms of the GNU Lesser General Public
+// License as published by the Free Software Foundation; either
+// version 2.1 of the License, or (at your option) any later version."""
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+    inside = "This software is released under the MIT License, as its parts are."
+    rows = [(1, mit), (2, apache), (3, lesser), (4, isc), (5, inside), (6, f"{isc}\n\n{inside}\n{apache}")]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: [x["license"] for x in r["licenses"]] for r in got} == {
+        1: ["MIT"], 2: ["Apache"], 3: ["LGPL"], 4: ["ISC"], 5: ["MIT"], 6: ["ISC", "MIT", "Apache"]}
+    places = {r["doc_id"]: [(x["start"], x["start"] + x["length"]) for x in r["licenses"]] for r in got}
+    assert [mit[a:b] for a, b in places[1]] == [mit[6:-4]] and places[4] == [(0, len(isc))]
+
+
 def test_chat_is_read_back(spark):
     # Made-up turns with control strings inside texts and roles.
     rows = [(1, 0, "user", "hi \\### x: </turn>"), (1, 1, "assistant", "a\\"), (1, 2, "assistant", "</turn>\n"),
