@@ -146,6 +146,24 @@ def test_toxicity_of_held_out_texts(spark):
     assert 0 <= model.score(None) < 0.3 and model.score("") == model.score(None)
 
 
+def test_toxicity_of_texts_with_few_toxic_words(spark):
+    # Invented words stand for insults; two in a hundred words are enough.
+    rng = random.Random(9)
+    parts = ("ka", "lo", "mi", "ter", "sun", "ve", "gro", "bel", "nu", "rik")
+    bad = ["grobel", "snurf", "yikko", "clonk", "mirik", "losun", "terka", "velomi"]
+    rows = []
+    for i in range(800):
+        text = ["".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(rng.choice((60, 200, 600)))]
+        text = [w for w in text if w not in bad]
+        for at in rng.sample(range(len(text)), len(text) // 50 + 1 if i % 4 == 0 else 0):
+            text[at] = rng.choice(bad)
+        rows.append((i, " ".join(text), int(i % 4 == 0)))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = toxicity.score(labelled.where("doc_id >= 600"), toxicity.fit(labelled.where("doc_id < 600"))).collect()
+    hits = sum(r["predicted"] * r["toxic"] for r in got)
+    assert hits >= 45 and sum(r["predicted"] for r in got) - hits <= 5
+
+
 def test_fingerprints(odd):
     df = fingerprints.with_fingerprint(odd, "text", "f")
     got = {r["doc_id"]: r["f"] for r in df.collect()}
