@@ -164,6 +164,17 @@ def test_toxicity_of_texts_with_few_toxic_words(spark):
     assert hits >= 45 and sum(r["predicted"] for r in got) - hits <= 5
 
 
+def test_toxicity_learns_from_distinct_texts(spark):
+    # Invented words stand for insults; every text has many copies.
+    rng = random.Random(10)
+    plain = ["".join(rng.choices(("ka", "lo", "mi", "ter", "sun", "ve"), k=3)) for _ in range(300)]
+    bad = ["grobblex", "snurfit", "yikkowat", "clonkus", "dwimble", "prattok"]
+    texts = [(" ".join([*rng.choices(plain, k=60), *([bad[i % 6]] * 3 if i % 2 else [])]), i % 2) for i in range(120)]
+    model = toxicity.fit(spark.createDataFrame(texts * 40, "text string, toxic int"), sample=160)
+    fresh = " ".join(rng.choices(plain, k=60))
+    assert model.score(fresh) < 0.3 and all(model.score(f"{fresh} {w} {w} {w}") > 0.5 for w in (bad[1], bad[3], bad[5]))
+
+
 def test_fingerprints(odd):
     df = fingerprints.with_fingerprint(odd, "text", "f")
     got = {r["doc_id"]: r["f"] for r in df.collect()}

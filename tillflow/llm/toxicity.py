@@ -185,10 +185,10 @@ def train(texts: list[str], toxic: list[int], size: int = 32768) -> CompressionC
 def fit(labelled: DataFrame, sample: int = 4000, size: int = 32768) -> CompressionClassifier:
     """Train on rows of ``text, toxic`` (0 or 1; others are ignored).
 
-    At most ``sample`` rows are learnt from, a quarter of them toxic if there are as
-    many, chosen by the hash of the text. Without toxic rows every score is near 0.
+    At most ``sample`` distinct texts are learnt from, a quarter of them toxic if there
+    are as many, chosen by the hash of the text. Without toxic rows every score is near 0.
     """
-    rows = labelled.where("toxic in (0, 1)").select("toxic", F.coalesce("text", F.lit("")).alias("text"))
+    rows = labelled.where("toxic in (0, 1)").select("toxic", F.coalesce("text", F.lit("")).alias("text")).distinct()
     picked = [r for toxic, n in ((1, sample // 4), (0, sample - sample // 4))
               for r in rows.where(F.col("toxic") == toxic).orderBy(F.xxhash64("text"), "text").limit(n).collect()]
     return train([r["text"] for r in picked], [int(r["toxic"]) for r in picked], size)
