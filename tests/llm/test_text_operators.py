@@ -175,6 +175,14 @@ def test_toxicity_learns_from_distinct_texts(spark):
     assert model.score(fresh) < 0.3 and all(model.score(f"{fresh} {w} {w} {w}") > 0.5 for w in (bad[1], bad[3], bad[5]))
 
 
+def test_ordinary_words_are_learnt_from_whole_texts():
+    # Invented words; one comes only late in long texts.
+    rng = random.Random(11)
+    early = ["".join(rng.choices(("ka", "lo", "mi", "ter", "sun", "ve"), k=3)) for _ in range(50)]
+    texts = [" ".join([*rng.choices(early, k=300), *["lateword", rng.choice(early)] * 50]) for _ in range(40)]
+    assert toxicity._Codes()["lateword"] in toxicity.train(texts, [0] * 40).ordinary
+
+
 def test_fingerprints(odd):
     df = fingerprints.with_fingerprint(odd, "text", "f")
     got = {r["doc_id"]: r["f"] for r in df.collect()}

@@ -162,7 +162,7 @@ def train(texts: list[str], toxic: list[int], size: int = 32768) -> CompressionC
     same: dict[str, str] = {}
     words = [[same.setdefault(w, w) for w in WORD.findall(text.lower())] for text in texts]
     codes = _Codes()
-    ordinary = _ordinary_dictionary([w[:240] for w, t in zip(words, toxic, strict=True) if not t], codes, size)
+    ordinary = _ordinary_dictionary([w for w, t in zip(words, toxic, strict=True) if not t], codes, size)
 
     def model(fold: int | None) -> CompressionClassifier:
         kinds: tuple[list, list] = [], []
