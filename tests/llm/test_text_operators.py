@@ -206,6 +206,19 @@ def test_page_text(spark):
     assert texts == {1: "T & x one two", 2: "story 1", 3: "story 2", 4: "", 5: ""}
 
 
+def test_page_text_of_copies(spark):
+    # Made-up pages: copies under different query strings, before and after another page.
+    plain = "<div>Site name</div><p>story {0}</p><p>All rights reserved</p>"
+    rows = [(i, f"http://g.org/{'a' if i < 4 else 'c'}?s={i}", plain.format(i // 4)) for i in range(8)]
+    pages = spark.createDataFrame([*rows, (9, "http://g.org/b", "")], "page_id long, url string, html string")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        texts = {r["page_id"]: r["text"] for r in html_text.extract_text(pages).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert texts == {i: f"story {i // 4}" for i in range(8)} | {9: ""}
+
+
 def test_license_notices(spark):
     rows = [(1, "Some words. Released under the MIT License.\nMore."), (2, None), (3, "the licence of the car"),
             (4, "x\nLicensed under the Apache License, Version 2.0.")]
