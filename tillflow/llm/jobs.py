@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import bpe, exact_dedup, html_text, licenses, mixing, near_dedup, token_files, toxicity
+from tillflow.llm import (bpe, exact_dedup, html_text, licenses, mixing, near_dedup, sharding, token_files, toxicity,
+                          vector_codes)
 from tillflow.session import read_table, run_dir
 
 
@@ -71,3 +72,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that each document names, and where."""
     return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight shards of all documents with near-equal bytes, cut along source, language and length."""
+    return (sharding.shard(read_table(spark, data_dir, "documents"), shards=8)
+            .withColumn("law", F.lit("bytes")).withColumn("grown_shard", F.lit(None).cast("int"))
+            .select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with the errors that they bring."""
+    return vector_codes.compress(read_table(spark, data_dir, "embeddings")).select(
+        "vec_id", "code", "error", "label_error", "codebooks_sha256")
