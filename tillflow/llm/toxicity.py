@@ -188,10 +188,26 @@ def fit(labelled: DataFrame, sample: int = 4000, size: int = 32768) -> Compressi
     At most ``sample`` distinct texts are learnt from, a quarter of them toxic if there
     are as many, chosen by the hash of the text. Without toxic rows every score is near 0.
     """
-    rows = labelled.where("toxic in (0, 1)").select("toxic", F.coalesce("text", F.lit("")).alias("text")).distinct()
-    picked = [r for toxic, n in ((1, sample // 4), (0, sample - sample // 4))
-              for r in rows.where(F.col("toxic") == toxic).orderBy(F.xxhash64("text"), "text").limit(n).collect()]
-    return train([r["text"] for r in picked], [int(r["toxic"]) for r in picked], size)
+    rows = labelled.where("toxic in (0, 1)").select("toxic", F.coalesce("text", F.lit("")).alias("text"))
+    counts = dict(map(tuple, rows.groupBy("toxic").count().collect()))
+    picked = [(text, toxic) for toxic, n in ((1, sample // 4), (0, sample - sample // 4)) if counts.get(toxic)
+              for text in _lowest_hashes(rows.where(F.col("toxic") == toxic).select("text"), n, counts[toxic])]
+    return train([text for text, _ in picked], [toxic for _, toxic in picked], size)
+
+
+def _lowest_hashes(texts: DataFrame, n: int, count: int) -> list[str]:
+    """The ``n`` distinct texts with the smallest hashes, of ``count`` rows.
+
+    A bound on the hash leaves about ``2 n`` rows already in the scan, so few texts are
+    shuffled and sent. Where copies leave too few distinct ones, the bound is raised.
+    """
+    share = 2 * (n + 50) / count
+    while True:
+        near = texts if share >= 1 else texts.where(F.xxhash64("text") < int((share - 0.5) * 2.0 ** 64))
+        found = [r["text"] for r in near.distinct().orderBy(F.xxhash64("text"), "text").limit(n).collect()]
+        if len(found) == n or share >= 1:
+            return found
+        share *= 4
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, n_docs: list[int]) -> np.ndarray:
