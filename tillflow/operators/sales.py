@@ -146,3 +146,28 @@ def approx_distinct_customers(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
     return _dated(tx).where(F.col("CustomerID").isNotNull()).groupBy(
         _month(F.col("InvoiceDate")).alias("month")).agg(
         F.approx_count_distinct("CustomerID", rsd).cast("long").alias("customers"))
+
+
+def sales_subtotals(tx: DataFrame, dimensions: tuple[str, ...] = ("Country", "StockCode", "month")) -> DataFrame:
+    """Sales, units, orders and customers for every combination of the dimensions, subtotals included.
+
+    ``month`` is the invoice month; lines without a date are left out. ``level`` names the
+    dimensions that a row keeps, joined by '+', or 'total'; the others are null. A null
+    country or product is a value of its own. Orders and customers are exact distinct
+    counts, so they don't add up where one falls in several rows.
+
+    Sums add up, so their subtotals come from the finest level. Only the distinct pairs of
+    dimensions and order, or customer, are repeated for each level.
+    """
+    dated = tx.where(F.col("InvoiceDate").isNotNull()).withColumn("month", F.date_format("InvoiceDate", "yyyy-MM"))
+    names = F.filter(F.array(*[F.when(F.grouping(d) == 0, d) for d in dimensions]), lambda d: d.isNotNull())
+    level = F.when(F.size(names) == 0, "total").otherwise(F.array_join(names, "+")).alias("level")
+    finest = dated.groupBy(*dimensions).agg(F.sum("TotalPrice").alias("sales"), F.sum("Quantity").alias("units"))
+    sums = finest.cube(*dimensions).agg(level, F.sum("sales").alias("sales"), F.sum("units").alias("units"))
+    zero = {"sales": F.lit(0.0), "units": F.lit(0).cast("long"), "orders": F.lit(0).cast("long"), "customers": F.lit(0).cast("long")}
+    parts = [sums.select("level", *dimensions, "sales", "units", zero["orders"].alias("orders"), zero["customers"].alias("customers"))]
+    for name, column in (("orders", "InvoiceNo"), ("customers", "CustomerID")):
+        counted = dated.select(*dimensions, column).distinct().cube(*dimensions).agg(level, F.countDistinct(column).alias(name))
+        parts.append(counted.select("level", *dimensions, *[(F.col(c) if c == name else v).alias(c) for c, v in zero.items()]))
+    every = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return every.groupBy("level", *dimensions).agg(*[F.sum(c).alias(c) for c in zero])

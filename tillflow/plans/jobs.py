@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions import dates
-from tillflow.operators import cleaning, cohorts, facts, mapping, products, quality, rfm, sales
+from tillflow.operators import (cleaning, cohorts, deliveries, facts, mapping, prices, products, quality, returns, rfm,
+                                sales)
 from tillflow.plans import retail
 from tillflow.session import read_table
 
@@ -261,6 +262,20 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.approx_distinct_customers(_clean(spark, data_dir))
 
 
+def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by country, product and month with every subtotal."""
+    return sales.sales_subtotals(_clean_stored(spark, data_dir))
+
+
+def match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned units with the sales they came from; also writes the sales with the units they have left."""
+    from tillflow.session import run_dir
+    lines = dict(retail.preset_stages(_lines(spark, data_dir))[:2])["drop_missing"]
+    matches, left = returns.match_returns(dates.convert_date(lines, "InvoiceDate"))
+    left.write.parquet(f"{run_dir(spark, 'match_returns')}/sales")
+    return matches
+
+
 # -- products -----------------------------------------------------------------------------
 
 def top_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,6 +384,19 @@ def conform_order_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return conformed
 
 
+def merchant_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second merchant's lines beside the price that the first one last charged for the product."""
+    lines = conform_merchant_export(spark, data_dir).select("InvoiceNo", "StockCode", "InvoiceDate", "UnitPrice")
+    return prices.with_last_price(lines, _clean(spark, data_dir)).withColumn(
+        "difference", F.col("UnitPrice") - F.col("last_price"))
+
+
+def compare_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a corrected second delivery of the second merchant's export changes."""
+    first, second = (read_table(spark, data_dir, name) for name in ("merchant_export", "merchant_restated"))
+    return deliveries.compare_deliveries(first, second, ["Invoice", "StockCode"])
+
+
 def cross_source_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM metrics over the invoice lines and the second merchant together."""
     from tillflow.plans import pipelines
