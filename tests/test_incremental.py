@@ -1,5 +1,7 @@
+import random
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillflow.plans import incremental, retail
@@ -49,6 +51,41 @@ def test_incremental_rfm_equals_full_recompute(spark, tmp_path):
     assert 7 not in [r["CustomerID"] for r in got]
 
 
+def test_each_load_rewrites_only_its_customers(spark, tmp_path):
+    # Made-up loads of few customers each; the last one holds late cancellations and
+    # enough day-first dates to change how all slash dates are read.
+    rng = random.Random(5)
+    rows = []
+    for load in range(3):
+        for _ in range(30):
+            customer = rng.choice([load, load + 1, 50, None])
+            day, month = (rng.randint(13, 28), 1) if load == 2 else (rng.randint(1, 12), rng.randint(1, 12))
+            rows.append((str(rng.randint(1, 60)), rng.choice("AB"), None, rng.randint(1, 3), f"{day}/{month}/2011 9:00",
+                         2.0, customer, "UK", f"f{load}", datetime(2011, 1, 1 + load)))
+    rows += [(f"C{r[0]}", *r[1:3], -r[3], *r[4:8], "f2", datetime(2011, 1, 3)) for r in rows[:20]]
+    lines, state, held = spark.createDataFrame(rows, LINES), str(tmp_path / "s"), {}
+    for load in range(3):
+        upto = datetime(2011, 1, 1 + load)
+        got = incremental.incremental_rfm(spark, lines, state, until=upto).orderBy("CustomerID").collect()
+        so_far = lines.where(F.col("loaded_at") <= upto)
+        assert got == rfm.analyze_all(retail.clean_invoice_lines(so_far)).orderBy("CustomerID").collect()
+        now = incremental.committed(spark, state)
+        if load == 1:
+            assert any(now[b] == at for b, at in held.items())
+        held = now
+
+
+def test_a_stopped_run_is_done_again(spark, tmp_path, monkeypatch):
+    lines, state = _lines(spark), str(tmp_path / "s")
+    incremental.incremental_rfm(spark, lines, state, until=datetime(2011, 1, 7))
+    with monkeypatch.context() as m:
+        m.setattr(incremental, "_commit", lambda *a: 1 / 0)  # stops after the rows are written
+        with pytest.raises(ZeroDivisionError):
+            incremental.incremental_clean_merge(spark, lines, state)
+    got = {r["InvoiceNo"]: r["times_seen"] for r in incremental.incremental_clean_merge(spark, lines, state).collect()}
+    assert got == {"1": 2, "2": 2, "C3": 1, "4": 1}
+
+
 def test_stream_is_exactly_once_across_restarts(spark, tmp_path):
     lines = _lines(spark)
     landing = tmp_path / "landing"

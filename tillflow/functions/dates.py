@@ -229,22 +229,21 @@ def is_supplied(value: Column) -> Column:
     return F.coalesce(unicode_trim(value.cast("string")) != "", F.lit(False))
 
 
+def over_12(column: str) -> tuple[Column, Column]:
+    """Whether the first and the second part of a slash or dash date are above 12."""
+    text = unicode_trim(F.col(column).cast("string"))
+    parts = [F.regexp_extract(text, VOTING, i) for i in (1, 2)]
+    return tuple(F.coalesce(F.when(p != "", p.cast("int")) > 12, F.lit(False)) for p in parts)
+
+
 def dayfirst_votes(df: DataFrame, column: str) -> DataFrame:
     """One row: ``first_over_12``, ``second_over_12`` and ``day_first``.
 
     Only values shaped ``a/b/yyyy`` or ``a-b-yyyy`` vote. Day first wins only when
     more values have a first part above 12 than a second part above 12.
     """
-    text = unicode_trim(F.col(column).cast("string"))
-    first = F.regexp_extract(text, VOTING, 1)
-    second = F.regexp_extract(text, VOTING, 2)
-    votes = df.select(
-        F.when(first != "", first.cast("int")).alias("a"),
-        F.when(second != "", second.cast("int")).alias("b"),
-    ).agg(
-        F.count_if(F.col("a") > 12).alias("first_over_12"),
-        F.count_if(F.col("b") > 12).alias("second_over_12"),
-    )
+    first, second = over_12(column)
+    votes = df.agg(F.count_if(first).alias("first_over_12"), F.count_if(second).alias("second_over_12"))
     return votes.withColumn("day_first", F.col("first_over_12") > F.col("second_over_12"))
 
 

@@ -65,23 +65,33 @@ def rfm_metrics(tx: DataFrame, by: list[str] | None = None,
     # snapshot). It is stored once: the snapshot, the means and the summaries
     # all read it, instead of each re-running the transaction plan.
     per_customer = materialize(tx.groupBy(*by, *keys).agg(
-        F.max("InvoiceDate").alias("__last"),
+        F.max("InvoiceDate").alias("last"),
         F.countDistinct("InvoiceNo").alias("Frequency"),
         F.coalesce(F.sum("TotalPrice"), F.lit(0.0)).cast("double").alias("Monetary"),
     ))
+    return metrics_of_totals(per_customer, by, keys)
+
+
+def metrics_of_totals(per_customer: DataFrame, by: list[str] | None = None,
+                      keys: list[str] | None = None) -> DataFrame:
+    """Metrics from each customer's ``last`` purchase, ``Frequency`` and ``Monetary``.
+
+    For totals that are kept from one run to the next; see :func:`rfm_metrics`.
+    """
+    by, keys = by or [], keys or ["CustomerID"]
     if by:
         # One snapshot per group: a small aggregate joined back on the group key.
         snap = per_customer.groupBy(*by).agg(
-            F.timestamp_add("DAY", F.lit(1), F.max("__last")).alias("__snapshot"))
+            F.timestamp_add("DAY", F.lit(1), F.max("last")).alias("__snapshot"))
         joined = per_customer.join(snap, by, "inner")
         snapshot = F.col("__snapshot")
     else:
         snapshot = per_customer.select(
-            F.timestamp_add("DAY", F.lit(1), F.max("__last"))).scalar()
+            F.timestamp_add("DAY", F.lit(1), F.max("last"))).scalar()
         joined = per_customer
     out = joined.where(F.col(keys[-1]).isNotNull()).select(
         *by, *keys,
-        F.extract(F.lit("DAY"), snapshot - F.col("__last")).cast("long").alias("Recency"),
+        F.extract(F.lit("DAY"), snapshot - F.col("last")).cast("long").alias("Recency"),
         F.col("Frequency").cast("long").alias("Frequency"),
         "Monetary",
     )
