@@ -114,13 +114,15 @@ def _customer_totals(target: DataFrame) -> DataFrame:
     clean = dict(retail.preset_stages(target.select(*KEYS), deduplicated=True)[:-1])["drop_by_range"]
     first, second = dates.over_12("InvoiceDate")
     clean = clean.withColumn("first", first).withColumn("second", second)
-    both = dates.with_parsed_date(clean, F.col("InvoiceDate"), "month_first", False)
-    both = dates.with_parsed_date(both, F.col("InvoiceDate"), "day_first", True)
-    return both.groupBy("CustomerID").agg(
+    # Each line twice, once for either order, so that one parser serves both.
+    twice = clean.withColumn("by_day", F.explode(F.array(F.lit(False), F.lit(True))))
+    parsed, by_day = dates.with_parsed_date(twice, F.col("InvoiceDate"), "at", F.col("by_day")), F.col("by_day")
+    return parsed.groupBy("CustomerID").agg(
         F.countDistinct("InvoiceNo").alias("Frequency"),
-        F.sum(F.col("Quantity").cast("double") * F.col("UnitPrice")).alias("Monetary"),
-        F.max("month_first").alias("month_first"), F.max("day_first").alias("day_first"),
-        F.count_if("first").alias("first_over_12"), F.count_if("second").alias("second_over_12"))
+        F.sum(F.when(~by_day, F.col("Quantity").cast("double") * F.col("UnitPrice"))).alias("Monetary"),
+        F.max(F.when(~by_day, F.col("at"))).alias("month_first"), F.max(F.when(by_day, F.col("at"))).alias("day_first"),
+        F.count_if(~by_day & F.col("first")).alias("first_over_12"),
+        F.count_if(~by_day & F.col("second")).alias("second_over_12"))
 
 
 def incremental_clean_merge(spark: SparkSession, lines: DataFrame, state_dir: str,
