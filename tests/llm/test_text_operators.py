@@ -264,3 +264,23 @@ def test_chat_is_read_back(spark):
     told = "".join(f"{r or ''}\n{t or ''}\n" for c, _, r, t in sorted(rows, key=lambda x: x[:2]) if c == 1)
     assert got[1]["turns_sha256"] == hashlib.sha256(told.encode()).hexdigest()
     assert got[1]["loss_sha256"] == hashlib.sha256(b"a\\</turn>\n").hexdigest() and got[2]["n_turns"] == 1
+
+
+def test_near_copies_of_repeated_ids(spark):
+    # Made-up texts; one id names two of them, and two have no id.
+    base = [f"w{i}" for i in range(60)]
+    near, other, lone = " ".join([*base[:-1], "x"]), " ".join(f"v{i}" for i in range(60)), " ".join(f"u{i}" for i in range(60))
+    rows = [(1, " ".join(base), "a"), (2, near, "b"), (2, other, "c"), (None, lone, "d"), (None, near, "e"), (3, None, "f"),
+            (2, other, "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _gone string")
+    kept = [r["text"] for r in near_dedup.drop_near_duplicates(docs).collect()]
+    assert kept.count(other) == 2 and kept.count(lone) == 1 and None in kept
+    assert sum(t is not None and t.startswith("w0 ") for t in kept) == 1
+    assert near_dedup.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_mixed_rows_that_differ_in_another_column(spark):
+    rows = [(1, "a b c", "x", page, "n") for page in ("p1", "p2", "p3", "p3")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _turn string, times string")
+    got = [r["_turn"] for r in mixing.mixed_documents(docs, share=1.0).collect()]
+    assert sorted(got) == ["p1", "p2", "p3", "p3"]

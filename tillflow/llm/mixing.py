@@ -18,8 +18,9 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def _row_hash(id_col: str, source_col: str, text_col: str) -> Column:
-    return F.xxhash64(F.col(id_col), F.col(source_col), F.col(text_col))
+def _row_hash(docs: DataFrame) -> Column:
+    """128 bits over all columns, so that only rows equal in everything share it."""
+    return F.struct(*[F.xxhash64(F.lit(i), *map(docs.__getitem__, docs.columns)).alias(f"h{i}") for i in (1, 2)])
 
 
 def rotating_weights(sizes: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0)) -> DataFrame:
@@ -81,7 +82,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, share: float
     sizes = materialize(docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
         word_count(F.col(text_col)).alias("size"),
-        _row_hash(id_col, source_col, text_col).alias("row_hash"),
+        _row_hash(docs).alias("row_hash"),
         F.monotonically_increasing_id().alias("row")))
     sources = materialize(source_targets(sizes, weights or rotating_weights(sizes), share, max_repeats)
                           .withColumnRenamed("source", "s"))
@@ -94,7 +95,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, share: float
     earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(F.col("source").alias("s"), F.col("block").alias("b"),
                            F.coalesce(F.sum("in_block").over(earlier), F.lit(0)).alias("before"))
-    inside = (Window.partitionBy("source", "block").orderBy("place", "row")
+    inside = (Window.partitionBy("source", "block").orderBy("place", "row_hash", "row")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     served = (queue.join(blocks, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
               .withColumn("served", F.col("before") + F.sum("size").over(inside)))
@@ -103,7 +104,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, share: float
              .withColumn("finish", (F.col("turn") * F.col("source_size") + F.col("served"))
                          / F.nullif(F.col("target"), F.lit(0.0)))
              .where("finish is not null and size > 0")
-             .select("row", "size", "turn", "finish"))
+             .select("row", "row_hash", "size", "turn", "finish"))
     taken = _within_budget(turns, sources).groupBy("row").agg(F.sum("size").alias("got"))
     return (served.join(taken, "row", "left")
             .select("doc_id", "size", "source_size", "target",
@@ -118,7 +119,7 @@ def _within_budget(turns: DataFrame, sources: DataFrame) -> DataFrame:
     sums = ranged.groupBy("range").agg(F.sum("size").alias("in_range"))
     earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select("range", F.coalesce(F.sum("in_range").over(earlier), F.lit(0)).alias("before"))
-    inside = (Window.partitionBy("range").orderBy("finish", "turn", "row")
+    inside = (Window.partitionBy("range").orderBy("finish", "turn", "row_hash", "row")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (ranged.join(sums, "range")
             .withColumn("total", F.col("before") + F.sum("size").over(inside))
@@ -127,12 +128,8 @@ def _within_budget(turns: DataFrame, sources: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the documents' rows, each as often as :func:`mix_sources` takes it."""
-    columns = [options.get(k, v) for k, v in
-               (("id_col", "doc_id"), ("source_col", "source"), ("text_col", "text"))]
     times = (mix_sources(docs, **options).where("taken > 0").groupBy("row_hash")
-             .agg(F.sum(F.col("taken") / F.col("size")).cast("int").alias("_times")))
-    keyed = docs.withColumn("row_hash_", _row_hash(*columns))
-    return (keyed.dropDuplicates(["row_hash_"])
-            .join(times, F.col("row_hash_") == times["row_hash"])
-            .withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-            .select(*docs.columns))
+             .agg(F.sum(F.col("taken") / F.col("size")).cast("int").alias("times")))
+    rows = docs.select(_row_hash(docs).alias("row_hash"), F.struct(*docs.columns).alias("row")).dropDuplicates(["row_hash"])
+    return (rows.join(times, "row_hash").select("row", F.explode(F.sequence(F.lit(1), F.col("times"))))
+            .select("row.*"))

@@ -26,6 +26,8 @@ BATCH = 40
 MISS = 1e-5
 #: Members of a bucket that one task compares; larger buckets are split into blocks.
 BLOCK = 4096
+#: Members of buckets that a task holds before it compares them.
+HELD_BYTES = 64 << 20
 #: Pairs whose signatures are compared at once.
 PAIRS = 1 << 19
 _RANDOM = np.random.default_rng(20240229)
@@ -126,6 +128,26 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, n long, digest binary, sig binary, bands array<long>")
 
 
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two shingle sets share that much of what either has."""
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
+class _Forest:
+    """Groups of nodes that grow by links; only links that join two groups are kept."""
+
+    def __init__(self, group: np.ndarray):
+        self.parent = {g: g for g in group.tolist()}
+
+    def top(self, group: int) -> int:
+        while (up := self.parent[group]) != group:
+            self.parent[group] = group = self.parent[up]
+        return group
+
+
 def _candidates(members: DataFrame, similarity: float, best_only: bool) -> DataFrame:
     """``a, b`` with signatures alike enough, from ``bucket, band, block, node, group, sig`` rows.
 
@@ -134,7 +156,12 @@ def _candidates(members: DataFrame, similarity: float, best_only: bool) -> DataF
     each node: the one with most equal hashes, and the one with most partners itself.
     Copies of one text differ more from each other than from that text, so the second
     joins them where the first would leave many small groups.
+
+    Without ``best_only`` the rows also have ``shingles``. Pairs are then confirmed on these
+    whole sets at once, and a pair is passed over if links of its bucket already join its
+    groups. So a bucket returns fewer links than it has members, and no group falls apart.
     """
+    percent = round(similarity * 100)
     need = least_matches(similarity + (1 - similarity) / 256)
 
     def pairs(node: np.ndarray, group: np.ndarray, band: np.ndarray, block: np.ndarray,
@@ -166,14 +193,23 @@ def _candidates(members: DataFrame, similarity: float, best_only: bool) -> DataF
         edges = np.flatnonzero(np.append(bucket[1:] != bucket[:-1], True))
         later = np.repeat(edges, np.diff(np.append(-1, edges))) - np.arange(len(node))
         out = [np.zeros((4, 0), np.int64)]
-        for a, b, same in pairs(node, group, band, block, later, sig):
+        if not best_only:
+            sets, links, forest = rows["shingles"], [], _Forest(group)
+            place = {n: i for i, n in enumerate(node.tolist())}
+            for a, b, same in pairs(node, group, band, block, later, sig):
+                for i in np.argsort(-same, kind="stable"):
+                    x, y = place[int(a[i])], place[int(b[i])]
+                    one, other = forest.top(int(group[x])), forest.top(int(group[y]))
+                    if one != other and _similar(*(np.frombuffer(sets[k].as_buffer(), np.uint64) for k in (x, y)), percent):
+                        forest.parent[one] = other
+                        links.append((a[i], b[i], same[i], same[i]))
+            out.append(np.array(links, np.int64).reshape(-1, 4).T)
+        for a, b, same in pairs(node, group, band, block, later, sig) if best_only else ():
             x = np.stack([np.minimum(a, b), np.maximum(a, b), same, same])
-            if best_only:
-                x = np.concatenate([x, x[[1, 0, 2, 3]]], axis=1)
-                _, place, partners = np.unique(x[0], return_inverse=True, return_counts=True)
-                x[3] = partners[place[np.roll(np.arange(x.shape[1]), x.shape[1] // 2)]]
-                x = np.concatenate([_best(x, 2), _best(x, 3)], axis=1)
-            out.append(x)
+            x = np.concatenate([x, x[[1, 0, 2, 3]]], axis=1)
+            _, place, partners = np.unique(x[0], return_inverse=True, return_counts=True)
+            x[3] = partners[place[np.roll(np.arange(x.shape[1]), x.shape[1] // 2)]]
+            out.append(np.concatenate([_best(x, 2), _best(x, 3)], axis=1))
         x = np.concatenate(out, axis=1)
         x = _pairs(np.concatenate([_best(x, 2), _best(x, 3)], axis=1) if best_only else x)
         return pa.RecordBatch.from_arrays([pa.array(c) for c in x], ["a", "b", "same", "partners"])
@@ -184,7 +220,7 @@ def _candidates(members: DataFrame, similarity: float, best_only: bool) -> DataF
         for batch in batches:
             held.append(batch)
             rows += batch.num_rows
-            if rows < 50_000:
+            if rows < 50_000 and sum(b.nbytes for b in held) < HELD_BYTES:
                 continue
             table = pa.Table.from_batches(held)
             bucket = table["bucket"].to_numpy()
@@ -226,8 +262,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
             keep = []
             for a, b in zip(batch.column(2), batch.column(3), strict=True):
                 x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (a, b))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
+                keep.append(_similar(x, y, percent))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
@@ -296,7 +331,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8,
             apart = (named.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
                      .where("low <> high").select("bucket"))
             members = named.join(apart, "bucket")
-            sigs = sets.select("node", "sig")
+            sigs = sets.select("node", "sig") if best_only else sets
         found = _candidates(_in_blocks(members).join(sigs, "node"), similarity, best_only)
         pairs = stored(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                        f"pairs-{turn}")
@@ -304,7 +339,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8,
             involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
             sets = stored(_shingle_sets(texts.join(involved, texts["id"] == involved["node"], "left_semi"), width),
                           "sets")
-        new = stored(_confirmed(pairs, sets, similarity), f"links-{turn}")
+        new = stored(_confirmed(pairs, sets, similarity), f"links-{turn}") if best_only else pairs
         links = new if links is None else links.union(new)
         groups = connected_components(links)
     same_set = sketches.select("id", "n", "digest").join(nodes.select("digest", "node"), "digest", "left")
@@ -328,8 +363,17 @@ def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(run, "node long, shingles binary, sig binary").dropDuplicates(["node"])
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The documents of which one of each group stays, all columns as they came."""
-    id_col = options.get("id_col", "doc_id")
-    gone = near_duplicates(docs, **options).where("not kept").select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, docs[id_col].cast("long") == gone["_gone"], "left_anti")
+def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8,
+                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents of which one of each group stays, all columns as they came.
+
+    Of a group the document with the smallest id stays. Each distinct pair of id and text
+    is a document of its own here, so no text is lost where an id has several or none; of
+    rows that repeat both, all stay or go.
+    """
+    key = F.xxhash64(F.col(id_col), F.col(text_col))
+    groups = near_duplicates(docs.select(key.alias("key"), F.col(text_col).alias("text")), width, similarity, "key", "text")
+    names = docs.select(key.alias("doc_id"), F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"),
+                                                      key.alias("key")).alias("name"))
+    stay = groups.join(names, "doc_id").groupBy("component_id").agg(F.min("name")["key"].alias("_stay"))
+    return docs.join(stay.select("_stay"), key == stay["_stay"], "left_semi")
