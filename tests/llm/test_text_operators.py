@@ -3,8 +3,10 @@
 import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -93,6 +95,22 @@ def test_token_files(spark, odd, vocabulary, tmp_path):
     assert [r["doc_id"] for r in got] == [None, 1, 1, 2, 3, 4, 5, 6, 7, 8]
     assert all(a["start"] + a["n_tokens"] == b["start"] for a, b in zip(got, got[1:]))
     assert got[3]["n_tokens"] == 1
+    library = Tokenizer.from_file(vocabulary)
+    for r in odd.where("doc_id is not null").collect():
+        ids = [*library.encode(r["text"] or "", add_special_tokens=False).ids, 1]
+        found = next(x for x in got if x["doc_id"] == r["doc_id"])
+        assert (found["n_tokens"], found["ids_crc32"]) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+    token_files.write_token_files(odd.limit(0), f"{tmp_path}/none", vocabulary, end_id=1)
+    assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_pieces_packed_by_arrow(vocabulary):
+    texts = ["a b\u2028c", " lead", "trail ", None, "", "x\x1cy z", "it's\x85ok\u00a0now\u3000yes", "\u200bz w", "  "]
+    encoder = token_files._encoder(vocabulary)
+    for part in (texts, texts[:5], texts[6:]):
+        ids, sizes = next(encoder.packed(pa.array(["before", *part]).slice(1)))
+        want = list(encoder.ids(part))
+        assert sizes.tolist() == [len(x) for x in want] and ids.tolist() == np.concatenate(want).tolist()
 
 
 def test_near_duplicates_equal_brute_force(spark):

@@ -56,7 +56,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
 
         def block() -> pa.RecordBatch:
             words, offsets = simple8b.pack(np.concatenate(held).astype(np.uint64))
-            rows = [[part], [start], [count], [names], [[len(x) for x in held]],
+            rows = [[part], [start], [count], [names], [[len(x) + 1 for x in held[::2]]],
                     [words.astype("<u8").tobytes()], [offsets.tolist()]]
             kinds = [pa.int32(), pa.int64(), pa.int64(), pa.list_(id_type), pa.list_(pa.int64()),
                      pa.binary(), pa.list_(pa.int64())]
@@ -65,14 +65,16 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
 
         for batch in batches:
             id_type = batch.column(0).type
-            for name, ids in zip(batch.column(0).to_pylist(), encoder.ids(x.as_py() for x in batch.column(1)),
-                                 strict=True):
-                names.append(name)
-                held.append(np.append(ids, end))
-                count += len(ids) + 1
-                if count >= BLOCK_IDS:
-                    yield block()
-                    names, held, start, count = [], [], start + count, 0
+            doc_ids = iter(batch.column(0).to_pylist())
+            for ids, sizes in encoder.packed(batch.column(1)):
+                ends = np.cumsum(sizes)
+                for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True):
+                    names.append(next(doc_ids))
+                    held += [ids[a:b], end]
+                    count += b - a + 1
+                    if count >= BLOCK_IDS:
+                        yield block()
+                        names, held, start, count = [], [], start + count, 0
         if held:
             yield block()
 
@@ -106,6 +108,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                      pa.array(sizes), pa.array(crc, pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return (blocks.join(parts, "part")
+    return (blocks.join(F.broadcast(parts), "part")  # a row for each task that wrote
             .select("part_start", "start", "n_ids", "doc_ids", "lengths", "words", "offsets")
             .mapInArrow(run, f"doc_id {kind}, start long, n_tokens long, ids_crc32 long"))
