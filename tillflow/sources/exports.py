@@ -181,13 +181,14 @@ def read_csv_folder(spark, path: str, numbers: dict[str, str] | None = None) ->
     """A folder of UTF-8 CSV files as one table, one row per data line.
 
     Records may not span lines, so Spark can split a file of any size over many tasks.
-    Column names come from the header, and a file whose header differs stops the job.
+    Column names come from the header. A file whose header differs stops the job, and so
+    does a line with more or fewer fields, as none should vanish unseen.
     Null tokens become null, columns in ``numbers`` get the type given there (null where
     the text isn't such a number), and other text stays as written. A missing path fails.
     """
     reader = spark.read.options(**_CSV_OPTIONS | {"multiLine": "false"})
     header = reader.csv(path).schema
-    rows = reader.option("enforceSchema", "false").schema(header).csv(path)
+    rows = reader.options(enforceSchema="false", mode="FAILFAST", columnPruning="false").schema(header).csv(path)
     types = NUMBERS if numbers is None else numbers
 
     def read(name: str):

@@ -31,8 +31,8 @@ WORKBOOK_DDL = "source_path string, row_no bigint, " + ", ".join(
 
 
 def _text_of(node) -> str:
-    """All text runs of a string item, concatenated (plain and rich text)."""
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    """All text runs of a string item, concatenated (plain and rich text, no phonetic guides)."""
+    return "".join(t.text or "" for t in [*node.findall(f"{_MAIN}t"), *node.findall(f"{_MAIN}r/{_MAIN}t")])
 
 
 def _first_sheet_path(z: zipfile.ZipFile) -> str:
@@ -57,15 +57,16 @@ def _column_index(ref: str) -> int:
 
 def sheet_rows(content: bytes):
     """(row number, [eight cell texts]) of the first sheet, header row excluded,
-    for each row holding at least one cell."""
+    for each row holding at least one cell. A filled cell after the eighth is an error."""
     z = zipfile.ZipFile(io.BytesIO(content))
     shared = []
     if "xl/sharedStrings.xml" in z.namelist():
         sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
         shared = [_text_of(si) for si in sst.iter(f"{_MAIN}si")]
     sheet = ET.fromstring(z.read(_first_sheet_path(z)))
+    row_no = 0
     for row in sheet.iter(f"{_MAIN}row"):
-        row_no = int(row.get("r"))
+        row_no = int(row.get("r") or row_no + 1)  # rows without a number follow each other
         if row_no == 1:
             continue
         values: list[str | None] = [None] * 8
@@ -85,8 +86,9 @@ def sheet_rows(content: bytes):
             if value is None:
                 continue
             cells += 1
-            if idx < 8:
-                values[idx] = value
+            if idx >= 8:
+                raise ValueError(f"row {row_no}: a value in column {idx + 1} of 8")
+            values[idx] = value
         if cells:
             yield row_no, values
 
