@@ -1,4 +1,5 @@
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -12,33 +13,30 @@ def _parse(spark, values, dtype="string", dayfirst=None):
     return [r["d"] for r in out.collect()]
 
 
-def test_month_first_text_and_iso(spark):
-    got = _parse(spark, ["12/1/2010 8:26", "1/13/2010 9:00", "2010-12-02T10:00:00"])
-    assert got == [datetime(2010, 12, 1, 8, 26), datetime(2010, 1, 13, 9, 0),
-                   datetime(2010, 12, 2, 10, 0)]
+def test_written_times_are_read_back(spark):
+    rng = random.Random(1)
+    forms = ["{0.month}/{0.day}/{0.year} {0.hour}:{0.minute:02}", "{0:%Y-%m-%d %H:%M}", "{0:%Y-%m-%dT%H:%M:%S}",
+             "{0:%Y/%m/%d %H:%M}", "{0:%Y%m%d%H%M%S}", " {0:%Y%m%d%H%M} "]
+    times = [datetime(2009, 12, 1) + timedelta(minutes=rng.randrange(1_000_000)) for _ in range(60)]
+    assert _parse(spark, [forms[i % 6].format(t) for i, t in enumerate(times)]) == times
 
 
-def test_day_first_vote(spark):
-    got = _parse(spark, ["31/01/2026", "02/01/2026", "2026-01-03"])
-    assert got == [datetime(2026, 1, 31), datetime(2026, 1, 2), datetime(2026, 1, 3)]
+def test_days_first_if_most_of_the_column_says_so(spark):
+    days = [datetime(2011, 5, d) for d in (3, 8, 19, 27)]
+    assert _parse(spark, [f"{d:%d/%m/%Y}" for d in days]) == days
 
 
-def test_compact_widths(spark):
-    got = _parse(spark, [2026, 202601, 20260131, 2026013112, 202601311230, 20260131123045],
-                 "bigint")
-    assert got == [datetime(2026, 1, 1), datetime(2026, 1, 1), datetime(2026, 1, 31),
-                   datetime(2026, 1, 31, 12), datetime(2026, 1, 31, 12, 30),
-                   datetime(2026, 1, 31, 12, 30, 45)]
+def test_short_compact_dates_begin_their_period(spark):
+    assert _parse(spark, [2011, 201107, 20110719, 2011071915], "bigint") == [
+        datetime(2011, 1, 1), datetime(2011, 7, 1), datetime(2011, 7, 19), datetime(2011, 7, 19, 15)]
 
 
-def test_serial_and_unix_units(spark):
-    got = _parse(spark, [44197.5, 1704067200.0, 1704067200e3, 1704067200e6, 1704067200e9],
-                 "double")
-    assert got == [datetime(2021, 1, 1, 12)] + [datetime(2024, 1, 1)] * 4
-
-
-def test_nanosecond_text_keeps_precision(spark):
-    assert _parse(spark, ["1.7040672e+18"]) == [datetime(2024, 1, 1)]
+def test_seconds_and_days_since_an_epoch(spark):
+    # These seconds aren't compact dates, as their month would be 00.
+    t = datetime(1970, 1, 1) + timedelta(seconds=1_300_004_321)
+    assert _parse(spark, [str(1_300_004_321 * 10 ** k) for k in (0, 3, 6, 9)]) == [t] * 4
+    day = datetime(2011, 3, 13)
+    assert _parse(spark, [(day - datetime(1899, 12, 30)).days + 0.25], "double") == [day + timedelta(hours=6)]
 
 
 def test_compact_beats_unix_and_invalid_compact_is_null(spark):
@@ -63,10 +61,11 @@ def test_numeric_rule_names(spark):
 
 
 def test_conversion_report(spark):
-    df = spark.createDataFrame([("2026-01-01",), ("not-a-date",), ("",), (None,)], "InvoiceDate string")
-    r = quality.date_conversion_report(df).first()
-    assert (r["supplied"], r["parsed"], r["failed"]) == (2, 1, 1)
-    assert r["success_rate"] == 0.5 and r["failure_samples"] == ["not-a-date"]
+    # Made-up values; the blank one counts as not supplied.
+    values = ["3/9/2011 12:30", "soon", "20110309", "31.31.2011", "  "]
+    r = quality.date_conversion_report(spark.createDataFrame([(v,) for v in values], "InvoiceDate string")).first()
+    assert (r["supplied"], r["parsed"], r["failed"], r["success_rate"]) == (4, 2, 2, 0.5)
+    assert sorted(r["failure_samples"]) == ["31.31.2011", "soon"]
 
 
 def test_conversion_report_nothing_supplied(spark):

@@ -19,10 +19,11 @@ PRICE_BINS = 49   # 50 log-spaced edges between the smallest and largest positiv
 
 def product_key(tx: DataFrame) -> str:
     """The column that tells products apart: their code, or their name in tables without codes."""
-    known = [c for c in tx.columns if c in ("StockCode", "Description")]
-    if not known:
-        raise ValueError("products need a StockCode or Description column")
-    return max(known)
+    if "StockCode" in tx.columns:
+        return "StockCode"
+    if "Description" in tx.columns:
+        return "Description"
+    raise ValueError("products need a StockCode or Description column")
 
 
 def _lines(tx: DataFrame):
