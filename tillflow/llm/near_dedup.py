@@ -331,7 +331,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8,
             apart = (named.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
                      .where("low <> high").select("bucket"))
             members = named.join(apart, "bucket")
-            sigs = sets.select("node", "sig") if best_only else sets
+            # Whole sets decide in the last round, so short signatures are enough to prune.
+            sigs = sets.select("node", "sig") if best_only else sets.withColumn("sig", F.substring("sig", 1, HASHES))
         found = _candidates(_in_blocks(members).join(sigs, "node"), similarity, best_only)
         pairs = stored(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                        f"pairs-{turn}")
