@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions import dates
-from tillflow.operators import (cleaning, cohorts, deliveries, facts, mapping, prices, products, quality, returns, rfm,
-                                sales)
+from tillflow.operators import (cleaning, cohorts, deliveries, facts, filter_figures, mapping, prices, products, quality,
+                                returns, rfm, sales)
 from tillflow.plans import retail
 from tillflow.session import read_table
 
@@ -357,6 +357,14 @@ def filter_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.filter_domain(_clean_stored(spark, data_dir), **EXAMPLE_FILTER)
 
 
+def filter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of every month range and country, from monthly summaries that it stores first."""
+    from tillflow.session import run_dir
+    path = f"{run_dir(spark, 'filter_kpis')}/months"
+    filter_figures.monthly_summaries(_clean(spark, data_dir)).write.parquet(path)
+    return filter_figures.range_figures(spark.read.parquet(path))
+
+
 def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.source_file_audit(_lines(spark, data_dir))
 
