@@ -30,6 +30,10 @@ def test_encodings_and_extra_fields(spark):
     df = spark.createDataFrame([(p, bytearray(c)) for p, c in files], "path string, content binary")
     log = exports.encoding_log(exports.read_mixed_encoding_exports(df.where("path = 'a.csv'"))).collect()
     assert [tuple(r) for r in log] == [("a.csv", "latin-1", 1)]
+    bare = [("a.csv", files[0][1]), ("none.csv", b""), ("header.csv", "\u53d1\u7968\u53f7,b\r\n".encode("gbk"))]
+    every = spark.createDataFrame([(p, bytearray(c)) for p, c in bare], "path string, content binary")
+    log = exports.encoding_log(exports.read_mixed_encoding_exports(every), every).collect()
+    assert {tuple(r) for r in log} == {("a.csv", "latin-1", 1), ("none.csv", "utf-8", 0), ("header.csv", "gbk", 0)}
     with pytest.raises(Exception, match="b.csv, line 2: 9 fields"):
         exports.read_mixed_encoding_exports(df).collect()
 

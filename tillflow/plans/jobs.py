@@ -469,9 +469,10 @@ def read_mixed_encoding_exports(spark: SparkSession, data_dir: str) -> DataFrame
     from tillflow.session import run_dir
     from tillflow.sources import exports
     folder = run_dir(spark, "read_mixed_encoding_exports")
-    exports.read_mixed_encoding_exports(read_table(spark, data_dir, "export_files")).write.parquet(f"{folder}/lines")
+    files = read_table(spark, data_dir, "export_files")
+    exports.read_mixed_encoding_exports(files).write.parquet(f"{folder}/lines")
     lines = spark.read.parquet(f"{folder}/lines")
-    exports.encoding_log(lines).write.parquet(f"{folder}/encodings")
+    exports.encoding_log(lines, files).write.parquet(f"{folder}/encodings")
     return lines
 
 

@@ -113,10 +113,23 @@ def read_mixed_encoding_exports(files: DataFrame) -> DataFrame:
     return _null_tokens(recs)
 
 
-def encoding_log(records: DataFrame) -> DataFrame:
-    """The encoding chosen for each file, one row per file."""
-    return records.groupBy("source_path").agg(F.first("encoding").alias("encoding"),
-                                              F.count(F.lit(1)).alias("lines"))
+def _encodings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            yield pa.RecordBatch.from_pydict(
+                {"source_path": [path], "encoding": [detect_encoding(content.as_py() or b"", ENCODINGS)[0]]})
+
+
+def encoding_log(records: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """The encoding chosen for each file and its data lines, one row per file.
+
+    Files without data lines leave no records; they are listed if ``files`` is given.
+    """
+    lines = records.select("source_path", "encoding", F.lit(1).alias("lines"))
+    if files is not None:
+        lines = lines.union(files.select("path", "content").mapInArrow(
+            _encodings, "source_path string, encoding string").withColumn("lines", F.lit(0)))
+    return lines.groupBy("source_path").agg(F.first("encoding").alias("encoding"), F.sum("lines").alias("lines"))
 
 
 def read_csv_exports(files: DataFrame) -> DataFrame:
