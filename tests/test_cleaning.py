@@ -80,3 +80,10 @@ def test_keep_predicate_reaches_scan(spark, sf001):
     plan = cleaning.drop_by_range(df, "Quantity", "<=", 0)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PushedFilters" in plan and "Quantity" in plan.split("PushedFilters")[1][:200]
+
+
+def test_white_space_is_collapsed_in_any_text(spark):
+    texts = {"RED  BOWL": "RED BOWL", " a b ": "a b", "a\tb": "a b", "caf\u00e9\u00a0 \u3000x\u2009": "caf\u00e9 x", "a b": "a b", " ": "", "": ""}
+    df = spark.createDataFrame([(t,) for t in [*texts, None]], "t string")
+    got = cleaning.normalize_text(df.withColumn("u", F.col("t")), ["u"]).collect()
+    assert {r["t"]: r["u"] for r in got} == {**texts, None: None}
