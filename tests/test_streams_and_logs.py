@@ -42,3 +42,10 @@ def test_guessed_mappings_are_kept(spark, tmp_path):
     for _ in range(2):
         pipelines.append_mapping(spark, {"InvoiceNo": "order_ID", "Country": None}, "log", f"{tmp_path}/m")
     assert spark.read.parquet(f"{tmp_path}/m").where("source_column is null").count() == 2
+
+
+def test_a_batch_is_compared_with_its_own_invoices_only(spark):
+    stored = spark.createDataFrame([("1", 1), ("1", 2), ("2", 3), (None, 4)], "InvoiceNo string, n int")
+    for batch, kept in (([("1",), ("1",), ("9",)], [1, 2]), ([(None,)], [4])):
+        rows = exports_stream._of_invoices(stored, spark.createDataFrame(batch, "InvoiceNo string"))
+        assert sorted(r["n"] for r in rows.collect()) == kept

@@ -7,8 +7,8 @@ export files, which may land in any order. Each micro-batch goes through ``forea
 
 1. the batch's rows are reduced to one row per distinct combination of the
    eight export columns, keeping the earliest ``(loaded_at, source_file)``;
-2. rows already in the sink (committed by earlier batches) are left out, so a row
-   re-sent in a later file is not counted again; one that was loaded earlier than
+2. rows already in the sink (committed by earlier batches) are left out, by comparing
+   the batch with the stored rows of its own invoices, so a row re-sent in a later file is not counted again; one that was loaded earlier than
    the sink's is added, and readers take the earliest, so results don't depend on
    how files fall into batches;
 3. the rows, the month partials of the valid new rows and their new
@@ -100,6 +100,16 @@ def _null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(r, cond, "left_anti")
 
 
+def _of_invoices(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows of the invoices in a batch; no others can equal its rows.
+
+    The invoice numbers of one batch go to every task, so the rest of the sink is read
+    but never shuffled, however large it has grown.
+    """
+    invoices = batch.select(F.col("InvoiceNo").alias("__invoice")).distinct()
+    return stored.join(F.broadcast(invoices), F.col("InvoiceNo").eqNullSafe(F.col("__invoice")), "left_semi")
+
+
 def valid_sales_rows(lines: DataFrame) -> DataFrame:
     """Rows that count as sales, with ``ts`` parsed month-first: not a
     cancellation, positive quantity, positive non-NaN price, parseable date."""
@@ -115,7 +125,8 @@ def process_batch(sink: CommittedSink, batch: DataFrame, batch_id: int) -> None:
         return
     spark = sink.spark
     load = F.struct("loaded_at", "source_file")
-    seen = deduplicated_lines(sink).select(*[F.col(k).alias(f"__r_{k}") for k in KEYS], load.alias("__seen"))
+    stored = _of_invoices(sink.read("lines", LINES_DDL), batch)
+    seen = first_rows(stored).select(*[F.col(k).alias(f"__r_{k}") for k in KEYS], load.alias("__seen"))
     same = [F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in KEYS]
     new_lines = (first_rows(batch.select(*LINE_COLUMNS)).join(seen, same, "left")
                  .where(F.col("__seen").isNull() | (load < F.col("__seen")))
@@ -131,7 +142,7 @@ def process_batch(sink: CommittedSink, batch: DataFrame, batch_id: int) -> None:
     ).write.mode("errorifexists").parquet(f"{folder}/months")
     cells = valid.select(F.weekday(ts).cast("int").alias("weekday"),
                          F.hour(ts).cast("int").alias("hour"), "InvoiceNo").distinct()
-    _null_safe_anti(cells, sink.read("cells", CELLS_DDL), ["weekday", "hour", "InvoiceNo"]) \
+    _null_safe_anti(cells, _of_invoices(sink.read("cells", CELLS_DDL), batch), ["weekday", "hour", "InvoiceNo"]) \
         .write.mode("errorifexists").parquet(f"{folder}/cells")
     sink.commit(batch_id, folder)
 
