@@ -49,3 +49,19 @@ def test_a_batch_is_compared_with_its_own_invoices_only(spark):
     for batch, kept in (([("1",), ("1",), ("9",)], [1, 2]), ([(None,)], [4])):
         rows = exports_stream._of_invoices(stored, spark.createDataFrame(batch, "InvoiceNo string"))
         assert sorted(r["n"] for r in rows.collect()) == kept
+
+
+def test_a_batch_reads_what_is_stored_once(spark, tmp_path, monkeypatch):
+    # Made-up orders; the second batch repeats a line of the first and adds one to its order.
+    def lines(*codes):
+        return spark.createDataFrame([("1", c, None, 2, "12/1/2010 8:26", 1.5, 7, "France", "f", datetime(2011, 1, 2))
+                                      for c in codes], exports_stream.LINES_DDL)
+
+    sink, reads = exports_stream.CommittedSink(spark, f"{tmp_path}/sink"), []
+    exports_stream.process_batch(sink, lines("A"), 0)
+    read = sink.read
+    monkeypatch.setattr(sink, "read", lambda *a: reads.append(a[0]) or read(*a))
+    exports_stream.process_batch(sink, lines("A", "B"), 1)
+    assert reads == ["lines"]
+    assert [tuple(r) for r in exports_stream.monthly_sales(sink).collect()] == [("2010-12", 6.0, 2)]
+    assert [tuple(r) for r in exports_stream.weekday_hour_orders(sink).where("orders > 0").collect()] == [(2, 8, 1)]

@@ -11,8 +11,8 @@ export files, which may land in any order. Each micro-batch goes through ``forea
    the batch with the stored rows of its own invoices, so a row re-sent in a later file is not counted again; one that was loaded earlier than
    the sink's is added, and readers take the earliest, so results don't depend on
    how files fall into batches;
-3. the rows, the month partials of the valid new rows and their new
-   (weekday, hour, invoice) cells are written to a fresh folder for the batch;
+3. the rows, and the sales of the valid new ones by day, hour and invoice, are written to
+   a fresh folder for the batch; readers sum these by month, or count their invoices;
 4. a commit row ``(batch_id, folder)`` is appended to the sink's commit table.
 
 Readers only see folders named in the commit table. A batch replayed after a
@@ -82,8 +82,7 @@ class CommittedSink:
 LINES_DDL = ("InvoiceNo string, StockCode string, Description string, Quantity bigint, "
              "InvoiceDate string, UnitPrice double, CustomerID bigint, Country string, "
              "source_file string, loaded_at timestamp_ntz")
-MONTHS_DDL = "month string, sales double, lines bigint"
-CELLS_DDL = "weekday int, hour int, InvoiceNo string"
+ORDERS_DDL = "day date, hour int, InvoiceNo string, sales double, lines bigint"
 
 
 def first_rows(batch: DataFrame) -> DataFrame:
@@ -94,12 +93,6 @@ def first_rows(batch: DataFrame) -> DataFrame:
              F.col("__first.loaded_at").alias("loaded_at"))
 
 
-def _null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys])
-    cond = [left[k].eqNullSafe(r[f"__r_{k}"]) for k in keys]
-    return left.join(r, cond, "left_anti")
-
-
 def _of_invoices(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored rows of the invoices in a batch; no others can equal its rows.
 
@@ -120,30 +113,24 @@ def valid_sales_rows(lines: DataFrame) -> DataFrame:
 
 
 def process_batch(sink: CommittedSink, batch: DataFrame, batch_id: int) -> None:
-    """The ``foreachBatch`` body: exactly-once update of the three datasets."""
+    """The ``foreachBatch`` body: exactly-once update of the two datasets."""
     if sink.committed(batch_id):
         return
-    spark = sink.spark
-    load = F.struct("loaded_at", "source_file")
+    spark, load, arrived = sink.spark, F.struct("loaded_at", "source_file"), F.col("arrived")
     stored = _of_invoices(sink.read("lines", LINES_DDL), batch)
-    seen = first_rows(stored).select(*[F.col(k).alias(f"__r_{k}") for k in KEYS], load.alias("__seen"))
-    same = [F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in KEYS]
-    new_lines = (first_rows(batch.select(*LINE_COLUMNS)).join(seen, same, "left")
-                 .where(F.col("__seen").isNull() | (load < F.col("__seen")))
-                 .select(*LINE_COLUMNS, F.col("__seen").isNull().alias("is_new")))
+    # Stored rows join the batch's own grouping, so its lines are shuffled once.
+    both = batch.select(*LINE_COLUMNS, F.lit(True).alias("arrived")).unionByName(
+        stored.select(*LINE_COLUMNS, F.lit(False).alias("arrived")))
+    loads = both.groupBy(*KEYS).agg(F.min(F.when(arrived, load)).alias("first"), F.min(F.when(~arrived, load)).alias("seen"))
+    new_lines = (loads.where(F.col("first").isNotNull() & (F.col("seen").isNull() | (F.col("first") < F.col("seen"))))
+                 .select(*KEYS, "first.source_file", "first.loaded_at", F.col("seen").isNull().alias("is_new")))
     folder = sink.new_folder(batch_id)
     new_lines.write.mode("errorifexists").parquet(f"{folder}/lines")
     written = spark.read.schema(f"{LINES_DDL}, is_new boolean").parquet(f"{folder}/lines")
-    valid = valid_sales_rows(written.where("is_new"))
     ts = F.col("ts")
-    valid.groupBy(F.format_string("%04d-%02d", F.year(ts), F.month(ts)).alias("month")).agg(
-        F.sum(F.col("Quantity") * F.col("UnitPrice")).alias("sales"),
-        F.count(F.lit(1)).alias("lines"),
-    ).write.mode("errorifexists").parquet(f"{folder}/months")
-    cells = valid.select(F.weekday(ts).cast("int").alias("weekday"),
-                         F.hour(ts).cast("int").alias("hour"), "InvoiceNo").distinct()
-    _null_safe_anti(cells, _of_invoices(sink.read("cells", CELLS_DDL), batch), ["weekday", "hour", "InvoiceNo"]) \
-        .write.mode("errorifexists").parquet(f"{folder}/cells")
+    (valid_sales_rows(written.where("is_new")).groupBy(F.to_date(ts).alias("day"), F.hour(ts).alias("hour"), "InvoiceNo")
+     .agg(F.sum(F.col("Quantity") * F.col("UnitPrice")).alias("sales"), F.count(F.lit(1)).alias("lines"))
+     .write.mode("errorifexists").parquet(f"{folder}/orders"))
     sink.commit(batch_id, folder)
 
 
@@ -171,13 +158,14 @@ def deduplicated_lines(sink: CommittedSink) -> DataFrame:
 
 def monthly_sales(sink: CommittedSink) -> DataFrame:
     """Current monthly sales and line counts, summed over committed partials."""
-    return sink.read("months", MONTHS_DDL).groupBy("month").agg(
+    month = F.format_string("%04d-%02d", F.year("day"), F.month("day")).alias("month")
+    return sink.read("orders", ORDERS_DDL).groupBy(month).agg(
         F.sum("sales").cast("double").alias("sales"), F.sum("lines").cast("long").alias("lines"))
 
 
 def weekday_hour_orders(sink: CommittedSink) -> DataFrame:
     """Current distinct invoices per weekday-hour cell; always 168 rows."""
-    counts = sink.read("cells", CELLS_DDL).groupBy("weekday", "hour").agg(
+    counts = sink.read("orders", ORDERS_DDL).groupBy(F.weekday("day").alias("weekday"), "hour").agg(
         F.countDistinct("InvoiceNo").alias("orders"))
     grid = sink.spark.range(168).select((F.col("id") / 24).cast("int").alias("weekday"),
                                         (F.col("id") % 24).cast("int").alias("hour"))
