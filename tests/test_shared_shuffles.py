@@ -16,12 +16,17 @@ def test_a_filter_on_the_clean_view_adds_no_shuffle(spark, tmp_path):
             ("2", "B", "d", 1, "2/3/2011 10:00", 3.0, 8, "Spain"), ("3", "B", "d", 1, "2/3/2011 10:00", 3.0, 8, "France")]
     spark.createDataFrame(rows, LINES).write.parquet(f"{tmp_path}/lines")
     french = retail.clean_invoice_lines(spark.read.parquet(f"{tmp_path}/lines")).where("Country = 'France'")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")  # only then is the whole plan known before the run
+    # Only without these is the whole plan known before the run, and like that of a large table.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
-        plan = french.select("*")._jdf.queryExecution().executedPlan().toString()
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        plan = french.select("*")._jdf.queryExecution().explainString(mode)
     finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
-    shuffles = re.findall(r"^[^R\n]* Exchange hashpartitioning\([^)]*Description#", plan, re.M)
+        for name in settings:
+            spark.conf.unset(name)
+    shuffles = re.findall(r"^\(\d+\) Exchange\b.*\nInput \[\d+\]: .*Description#", plan, re.M)
     assert len(shuffles) == 1
     got = french.select("InvoiceNo", F.col("InvoiceDate").cast("string")).orderBy("InvoiceNo").collect()
     assert [tuple(r) for r in got] == [("1", "2011-01-13 10:00:00"), ("3", "2011-03-02 10:00:00")]
