@@ -1,32 +1,45 @@
-"""The day/month vote and the parsed dates read the same de-duplicated lines."""
+"""Jobs over many lines shuffle them once."""
 
 import re
 
 from pyspark.sql import functions as F
 
+from tillflow.operators import sales
 from tillflow.plans import retail
 
 LINES = ("InvoiceNo string, StockCode string, Description string, Quantity long, InvoiceDate string, "
          "UnitPrice double, CustomerID long, Country string")
 
 
-def test_a_filter_on_the_clean_view_adds_no_shuffle(spark, tmp_path):
-    # Made-up lines with a repeat; the first date decides how the others are read.
-    rows = [("1", "A", "d", 2, "13/1/2011 10:00", 1.0, 7, "France"), ("1", "A", "d", 2, "13/1/2011 10:00", 1.0, 7, "France"),
-            ("2", "B", "d", 1, "2/3/2011 10:00", 3.0, 8, "Spain"), ("3", "B", "d", 1, "2/3/2011 10:00", 3.0, 8, "France")]
-    spark.createDataFrame(rows, LINES).write.parquet(f"{tmp_path}/lines")
-    french = retail.clean_invoice_lines(spark.read.parquet(f"{tmp_path}/lines")).where("Country = 'France'")
+def _shuffles(spark, df, column):
+    """How many shuffles of a plan carry a column."""
     # Only without these is the whole plan known before the run, and like that of a large table.
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-        plan = french.select("*")._jdf.queryExecution().explainString(mode)
+        plan = df._jdf.queryExecution().explainString(mode)
     finally:
         for name in settings:
             spark.conf.unset(name)
-    shuffles = re.findall(r"^\(\d+\) Exchange\b.*\nInput \[\d+\]: .*Description#", plan, re.M)
-    assert len(shuffles) == 1
+    return len(re.findall(rf"^\(\d+\) Exchange\b.*\nInput \[\d+\]: .*{column}#", plan, re.M))
+
+
+def test_a_filter_on_the_clean_view_adds_no_shuffle(spark, tmp_path):
+    # Made-up lines with a repeat; the first date decides how the others are read.
+    rows = [("1", "A", "d", 2, "13/1/2011 10:00", 1.0, 7, "France"), ("1", "A", "d", 2, "13/1/2011 10:00", 1.0, 7, "France"),
+            ("2", "B", "d", 1, "2/3/2011 10:00", 3.0, 8, "Spain"), ("3", "B", "d", 1, "2/3/2011 10:00", 3.0, 8, "France")]
+    spark.createDataFrame(rows, LINES).write.parquet(f"{tmp_path}/lines")
+    french = retail.clean_invoice_lines(spark.read.parquet(f"{tmp_path}/lines")).where("Country = 'France'")
+    assert _shuffles(spark, french.select("*"), "Description") == 1
     got = french.select("InvoiceNo", F.col("InvoiceDate").cast("string")).orderBy("InvoiceNo").collect()
     assert [tuple(r) for r in got] == [("1", "2011-01-13 10:00:00"), ("3", "2011-03-02 10:00:00")]
+
+
+def test_subtotals_shuffle_each_order_and_customer_once(spark, tmp_path):
+    line = "'A' StockCode, 'France' Country, timestamp_ntz'2011-01-02 10:00:00' InvoiceDate, 2L Quantity, 6D TotalPrice"
+    spark.sql(f"select '1' InvoiceNo, 7L CustomerID, {line}").write.parquet(f"{tmp_path}/clean")
+    subtotals = sales.sales_subtotals(spark.read.parquet(f"{tmp_path}/clean"))
+    assert [_shuffles(spark, subtotals, column) for column in ("InvoiceNo", "CustomerID")] == [1, 1]
+    assert {(r["sales"], r["orders"], r["customers"]) for r in subtotals.collect()} == {(6.0, 1, 1)}

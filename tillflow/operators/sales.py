@@ -9,6 +9,8 @@ are tiny generated tables left-joined to the counts.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,8 +158,9 @@ def sales_subtotals(tx: DataFrame, dimensions: tuple[str, ...] = ("Country", "St
     country or product is a value of its own. Orders and customers are exact distinct
     counts, so they don't add up where one falls in several rows.
 
-    Sums add up, so their subtotals come from the finest level. Only the distinct pairs of
-    dimensions and order, or customer, are repeated for each level.
+    Sums add up, so their subtotals come from the finest level. For the counts, all rows of an
+    order, or customer, meet in one task, which drops repeats at every level; only counts are
+    shuffled after that.
     """
     dated = tx.where(F.col("InvoiceDate").isNotNull()).withColumn("month", F.date_format("InvoiceDate", "yyyy-MM"))
     names = F.filter(F.array(*[F.when(F.grouping(d) == 0, d) for d in dimensions]), lambda d: d.isNotNull())
@@ -166,8 +169,13 @@ def sales_subtotals(tx: DataFrame, dimensions: tuple[str, ...] = ("Country", "St
     sums = finest.cube(*dimensions).agg(level, F.sum("sales").alias("sales"), F.sum("units").alias("units"))
     zero = {"sales": F.lit(0.0), "units": F.lit(0).cast("long"), "orders": F.lit(0).cast("long"), "customers": F.lit(0).cast("long")}
     parts = [sums.select("level", *dimensions, "sales", "units", zero["orders"].alias("orders"), zero["customers"].alias("customers"))]
+    kinds = {d: dated.schema[d].dataType for d in dimensions}
+    subsets = [kept for n in range(len(dimensions) + 1) for kept in combinations(dimensions, n)]
+    levels = F.array(*[F.struct(F.lit("+".join(kept) or "total").alias("level"), *[
+        (F.col(d) if d in kept else F.lit(None).cast(kinds[d])).alias(d) for d in dimensions]) for kept in subsets])
     for name, column in (("orders", "InvoiceNo"), ("customers", "CustomerID")):
-        counted = dated.select(*dimensions, column).distinct().cube(*dimensions).agg(level, F.countDistinct(column).alias(name))
+        each = dated.select(*dimensions, column).repartition(column).distinct().select(column, F.inline(levels)).distinct()
+        counted = each.groupBy("level", *dimensions).agg(F.count(column).alias(name))
         parts.append(counted.select("level", *dimensions, *[(F.col(c) if c == name else v).alias(c) for c, v in zero.items()]))
     every = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return every.groupBy("level", *dimensions).agg(*[F.sum(c).alias(c) for c in zero])
