@@ -1,11 +1,13 @@
 """Jobs over many lines shuffle them once."""
 
 import re
+from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from tillflow.operators import sales
-from tillflow.plans import retail
+from tillflow.plans import incremental, retail
 
 LINES = ("InvoiceNo string, StockCode string, Description string, Quantity long, InvoiceDate string, "
          "UnitPrice double, CustomerID long, Country string")
@@ -43,3 +45,18 @@ def test_subtotals_shuffle_each_order_and_customer_once(spark, tmp_path):
     subtotals = sales.sales_subtotals(spark.read.parquet(f"{tmp_path}/clean"))
     assert [_shuffles(spark, subtotals, column) for column in ("InvoiceNo", "CustomerID")] == [1, 1]
     assert {(r["sales"], r["orders"], r["customers"]) for r in subtotals.collect()} == {(6.0, 1, 1)}
+
+
+def test_a_merge_shuffles_loaded_and_stored_lines_once(spark, tmp_path, monkeypatch):
+    # Made-up lines: the first is stored already, and the load repeats it.
+    def lines(day, *invoices):
+        rows = [(i, "A", "d", 2, "1/2/2011 10:00", 1.0, 7, "France", datetime(2011, 1, day), f"f{day}", 1, 3) for i in invoices]
+        return spark.createDataFrame(rows, incremental._TARGET.replace(", version string", ""))
+
+    lines(2, "1", "2", "3").write.parquet(f"{tmp_path}/loaded")
+    lines(1, "1").withColumn("version", F.lit("v")).write.parquet(f"{tmp_path}/stored")
+    monkeypatch.setattr(incremental, "PART_LINES", 1)  # even this bucket is split
+    merged = incremental._merged(spark.read.parquet(f"{tmp_path}/loaded"), spark.read.parquet(f"{tmp_path}/stored"), Counter({3: 4}))
+    assert _shuffles(spark, merged, "Description") == 1
+    got = {(r["InvoiceNo"], r["first_source_file"], r["times_seen"], r["bucket"]) for r in merged.collect()}
+    assert got == {("1", "f1", 2, 3), ("2", "f2", 1, 3), ("3", "f2", 1, 3)} and merged.count() == 3

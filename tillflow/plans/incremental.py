@@ -20,6 +20,7 @@ because the per-row aggregates (min, min-by and count) are associative.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ KEYS = retail.EXPORT_COLUMNS
 TARGET_COLUMNS = KEYS + ["first_loaded_at", "first_source_file", "times_seen"]
 #: Buckets of customers; a load rewrites those that it touches.
 BUCKETS = 64
+#: Lines of a bucket that are merged together; larger buckets are split by invoice.
+PART_LINES = 500_000
 
 _PLACE = "version string, bucket int"
 _TARGET = ("InvoiceNo string, StockCode string, Description string, Quantity long, InvoiceDate string, "
@@ -77,6 +80,23 @@ def _current(spark: SparkSession, state_dir: str, dataset: str, schema: str, hel
     return rows.where(F.concat_ws("/", "version", "bucket").isin([f"{v}/{b}" for b, (_, v) in held.items()]))
 
 
+def _sizes(rows: DataFrame) -> Counter[int]:
+    """The number of rows in each bucket."""
+    return Counter({r["bucket"]: r["n"] for r in rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).collect()})
+
+
+def _merged(loaded: DataFrame, old: DataFrame, sizes: Counter[int]) -> DataFrame:
+    """Loaded and stored rows as one row per distinct line, ready to be written by bucket.
+
+    Equal lines and a bucket's files come together in the same shuffle, the only one.
+    """
+    parts = F.array(*[F.lit(1 + sizes[b] // PART_LINES) for b in range(BUCKETS)])
+    both = loaded.unionByName(old.drop("version")).withColumn("part", F.pmod(F.xxhash64("InvoiceNo"), parts[F.col("bucket")]))
+    return (both.repartition("bucket", "part").groupBy("bucket", "part", *KEYS)
+            .agg(F.min(F.struct("first_loaded_at", "first_source_file")).alias("first"), F.sum("times_seen").alias("times_seen"))
+            .select(*KEYS, "first.*", "times_seen", "bucket"))
+
+
 def _merge_pending(spark: SparkSession, lines: DataFrame, state_dir: str, until=None) -> None:
     """Merge every source file not merged yet (first ``loaded_at`` <= ``until`` if given)."""
     held = committed(spark, state_dir)
@@ -94,15 +114,13 @@ def _merge_pending(spark: SparkSession, lines: DataFrame, state_dir: str, until=
     loaded = lines.join(files, "source_file", "left_semi").select(
         *KEYS, F.col("loaded_at").alias("first_loaded_at"), F.col("source_file").alias("first_source_file"),
         F.lit(1).cast("long").alias("times_seen"), bucket.alias("bucket"))
-    touched = [r["bucket"] for r in loaded.select("bucket").distinct().collect()]
-    if not touched:
+    sizes = _sizes(loaded)
+    if not sizes:
         return
-    old = _current(spark, state_dir, "target", _TARGET, {b: v for b, v in held.items() if b in touched})
-    (loaded.unionByName(old.drop("version")).groupBy("bucket", *KEYS)
-     .agg(F.min(F.struct("first_loaded_at", "first_source_file")).alias("first"), F.sum("times_seen").alias("times_seen"))
-     .select(*KEYS, "first.*", "times_seen", "bucket").hint("rebalance", "bucket")
+    old = _current(spark, state_dir, "target", _TARGET, {b: v for b, v in held.items() if b in sizes})
+    (_merged(loaded, old, sizes + _sizes(old))
      .write.partitionBy("bucket").parquet(f"{state_dir}/target/version={version}"))
-    _commit(spark, state_dir, "target", version, touched)
+    _commit(spark, state_dir, "target", version, list(sizes))
 
 
 def _customer_totals(target: DataFrame) -> DataFrame:
