@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators import sales
 from tillflow.plans import incremental, retail
+from tillflow.streaming import exports_stream
 
 LINES = ("InvoiceNo string, StockCode string, Description string, Quantity long, InvoiceDate string, "
          "UnitPrice double, CustomerID long, Country string")
@@ -60,3 +61,17 @@ def test_a_merge_shuffles_loaded_and_stored_lines_once(spark, tmp_path, monkeypa
     assert _shuffles(spark, merged, "Description") == 1
     got = {(r["InvoiceNo"], r["first_source_file"], r["times_seen"], r["bucket"]) for r in merged.collect()}
     assert got == {("1", "f1", 2, 3), ("2", "f2", 1, 3), ("3", "f2", 1, 3)} and merged.count() == 3
+
+
+def test_lines_of_an_invoice_travel_together_in_a_stream(spark, tmp_path):
+    # Made-up lines of four invoices.
+    rows = [(str(n % 4), f"A{n}", "d", 2, "1/2/2011 10:00", 1.0, 7, "France", "f", datetime(2011, 1, 2)) for n in range(40)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sink = exports_stream.CommittedSink(spark, f"{tmp_path}/sink")
+        exports_stream.process_batch(sink, spark.createDataFrame(rows, exports_stream.LINES_DDL), 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sink.read("lines", exports_stream.LINES_DDL).select("InvoiceNo", F.input_file_name().alias("file")).groupBy(
+        "InvoiceNo").agg(F.countDistinct("file"), F.count("file"))
+    assert {tuple(r) for r in files.collect()} == {(str(n), 1, 10) for n in range(4)}

@@ -118,9 +118,10 @@ def process_batch(sink: CommittedSink, batch: DataFrame, batch_id: int) -> None:
         return
     spark, load, arrived = sink.spark, F.struct("loaded_at", "source_file"), F.col("arrived")
     stored = _of_invoices(sink.read("lines", LINES_DDL), batch)
-    # Stored rows join the batch's own grouping, so its lines are shuffled once.
+    # Stored rows join the batch's own grouping, so its lines are shuffled once. Lines that
+    # go by invoice keep their order, in which they compress better than sorted and scattered.
     both = batch.select(*LINE_COLUMNS, F.lit(True).alias("arrived")).unionByName(
-        stored.select(*LINE_COLUMNS, F.lit(False).alias("arrived")))
+        stored.select(*LINE_COLUMNS, F.lit(False).alias("arrived"))).repartition("InvoiceNo")
     loads = both.groupBy(*KEYS).agg(F.min(F.when(arrived, load)).alias("first"), F.min(F.when(~arrived, load)).alias("seen"))
     new_lines = (loads.where(F.col("first").isNotNull() & (F.col("seen").isNull() | (F.col("first") < F.col("seen"))))
                  .select(*KEYS, "first.source_file", "first.loaded_at", F.col("seen").isNull().alias("is_new")))
