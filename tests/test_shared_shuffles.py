@@ -63,6 +63,16 @@ def test_a_merge_shuffles_loaded_and_stored_lines_once(spark, tmp_path, monkeypa
     assert got == {("1", "f1", 2, 3), ("2", "f2", 1, 3), ("3", "f2", 1, 3)} and merged.count() == 3
 
 
+def test_the_audit_shuffles_lines_once(spark, tmp_path):
+    # Made-up lines: a sale, its cancellation, and a sale that stays.
+    rows = [("1", "A", "d", 2, "1/2/2011 10:00", 1.0, 7, "France"), ("C2", "A", "d", -2, "1/2/2011 11:00", 1.0, 7, "France"),
+            ("3", "A", "d", 2, "1/2/2011 10:00", 1.5, 7, "France")]
+    spark.createDataFrame(rows, LINES).write.parquet(f"{tmp_path}/lines")
+    audit = retail.cleaning_audit(spark.read.parquet(f"{tmp_path}/lines"))
+    assert _shuffles(spark, audit, "InvoiceNo") == 1
+    assert [r["rows_after"] for r in audit.orderBy("step").collect()] == [3, 3, 1, 1, 1, 1]
+
+
 def test_lines_of_an_invoice_travel_together_in_a_stream(spark, tmp_path):
     # Made-up lines of four invoices.
     rows = [(str(n % 4), f"A{n}", "d", 2, "1/2/2011 10:00", 1.0, 7, "France", "f", datetime(2011, 1, 2)) for n in range(40)]
