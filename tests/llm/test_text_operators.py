@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -302,3 +303,17 @@ def test_mixed_rows_that_differ_in_another_column(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _turn string, times string")
     got = [r["_turn"] for r in mixing.mixed_documents(docs, share=1.0).collect()]
     assert sorted(got) == ["p1", "p2", "p3", "p3"]
+
+
+def test_a_large_family_of_near_copies_is_compared_in_little_memory():
+    # Made-up signatures: all equal but the last row's.
+    sig = np.zeros((1000, near_dedup.HASHES), np.uint8)
+    sig[-1] = 1
+    left, right = np.triu_indices(len(sig), 1)
+    tracemalloc.start()
+    x, y, same = near_dedup._alike(sig, left, right, np.zeros(len(sig), np.int64), near_dedup.least_matches(0.8))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    keep = right < len(sig) - 1
+    assert (x == left[keep]).all() and (y == right[keep]).all() and (same == near_dedup.HASHES).all()
