@@ -14,8 +14,8 @@ LINES = ("InvoiceNo string, StockCode string, Description string, Quantity long,
          "UnitPrice double, CustomerID long, Country string")
 
 
-def _shuffles(spark, df, column):
-    """How many shuffles of a plan carry a column."""
+def _operators(spark, df, kind, column):
+    """How many operators of a plan have a name and take in a column."""
     # Only without these is the whole plan known before the run, and like that of a large table.
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for name, value in settings.items():
@@ -26,7 +26,12 @@ def _shuffles(spark, df, column):
     finally:
         for name in settings:
             spark.conf.unset(name)
-    return len(re.findall(rf"^\(\d+\) Exchange\b.*\nInput \[\d+\]: .*{column}#", plan, re.M))
+    return len(re.findall(rf"^\(\d+\) {kind}\b.*\nInput \[\d+\]: .*{column}#", plan, re.M))
+
+
+def _shuffles(spark, df, column):
+    """How many shuffles of a plan carry a column."""
+    return _operators(spark, df, "Exchange", column)
 
 
 def test_a_filter_on_the_clean_view_adds_no_shuffle(spark, tmp_path):
@@ -40,6 +45,18 @@ def test_a_filter_on_the_clean_view_adds_no_shuffle(spark, tmp_path):
     assert [tuple(r) for r in got] == [("1", "2011-01-13 10:00:00"), ("3", "2011-03-02 10:00:00")]
 
 
+def test_repeats_and_cancellations_take_one_sort_and_no_hash_tables(spark, tmp_path):
+    # Made-up lines: repeats with missing values, a sale and its cancellation.
+    rows = [("1", "A", None, 2, "1/2/2011 10:00", float("nan"), None, "France")] * 2 + [
+        ("2", "A", "d", 2, "1/2/2011 10:00", 1.0, 7, "France"), ("C3", "A", "d", -2, "1/2/2011 11:00", 1.0, 7, "France"),
+        ("4", None, None, 2, "1/2/2011 10:00", 1.5, 7, None), ("4", None, None, 2, "1/2/2011 10:00", 1.5, 7, None)]
+    spark.createDataFrame(rows, LINES).write.parquet(f"{tmp_path}/lines")
+    stages = retail.preset_stages(spark.read.parquet(f"{tmp_path}/lines"))
+    assert [df.count() for _, df in stages] == [4, 3, 1, 1, 1, 1]
+    kept = stages[2][1].select("*")
+    assert [_operators(spark, kept, kind, "Country") for kind in ("Sort", "HashAggregate")] == [1, 0]
+
+
 def test_subtotals_shuffle_each_order_and_customer_once(spark, tmp_path):
     line = "'A' StockCode, 'France' Country, timestamp_ntz'2011-01-02 10:00:00' InvoiceDate, 2L Quantity, 6D TotalPrice"
     spark.sql(f"select '1' InvoiceNo, 7L CustomerID, {line}").write.parquet(f"{tmp_path}/clean")
